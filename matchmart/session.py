@@ -31,12 +31,24 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(app_name: str = "matchmart", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session for development and tests: UTC, AQE on, UI off."""
+def local_session(
+    app_name: str = "matchmart",
+    cores: str = "*",
+    shuffle_partitions: int = 8,
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
+    """A local session for development and tests: UTC, AQE on, UI off.
+
+    A local session has no cluster-provided ``spark.checkpoint.dir``, so a
+    fresh local folder is used unless ``checkpoint_dir`` names one.
+    """
+    checkpoint_dir = checkpoint_dir or tempfile.mkdtemp(prefix="matchmart-")
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
+        .config("spark.checkpoint.dir", checkpoint_dir)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", os.environ.get("MATCHMART_DRIVER_MEMORY", "8g"))
@@ -46,6 +58,10 @@ def local_session(app_name: str = "matchmart", cores: str = "*", shuffle_partiti
     return configure(spark)
 
 
+# Folders made for sessions that name no checkpoint folder (local runs).
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
@@ -53,12 +69,9 @@ def work_root(spark: SparkSession) -> str:
     local folder is made and registered as the checkpoint folder, which is
     only appropriate for local sessions.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="matchmart-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _LOCAL_ROOTS.setdefault(id(spark.sparkContext), tempfile.mkdtemp(prefix="matchmart-"))
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -22,8 +22,7 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session("matchmart-tests", cores="4", shuffle_partitions=8)
-    session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="matchmart-tests-"))
+    session = local_session("matchmart-tests", cores="4", shuffle_partitions=8, checkpoint_dir=tempfile.mkdtemp(prefix="matchmart-tests-"))
     yield session
     session.stop()
 
