@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchmart.session import work_root
+
 
 def top_k_per_group(
     df: DataFrame,
@@ -44,6 +46,7 @@ def global_rank(df: DataFrame, order_cols: Sequence[Column], rank_col: str = "ra
     ordered = df.orderBy(*order_cols).withColumn("__pos", F.monotonically_increasing_id())
     # The ordered rows are used twice (sizes, then ranks); a reliable
     # checkpoint fixes them once and cuts the lineage.
+    work_root(df.sparkSession)
     ordered = ordered.checkpoint(eager=True)
     partition = F.shiftrightunsigned(F.col("__pos"), 33)
     sizes = ordered.groupBy(partition.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
