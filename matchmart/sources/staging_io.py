@@ -19,6 +19,7 @@ from the input documents and is small (days times tables of one run).
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,11 +48,33 @@ def _escape(value: object) -> str:
     return "".join(f"%{ord(ch):02X}" if ch in special or ord(ch) < 0x20 else ch for ch in text)
 
 
-def clear_partitions(spark: SparkSession, root: str, partitions: Iterable[Mapping[str, object]], fmt: str) -> None:
-    """Overwrite each named partition with an empty result."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the path's own file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def clear_partitions(
+    spark: SparkSession, root: str, partitions: Iterable[Mapping[str, object]], fmt: str, parallelism: int = 8
+) -> None:
+    """Overwrite each named partition that holds data with an empty result.
+
+    Partitions that do not exist yet need nothing.  The overwrites are
+    independent jobs, submitted from a few driver threads at once.
+    """
+    folders = [partition_folder(root, values) for values in partitions]
+    folders = [f for f in folders if path_exists(spark, f)]
+    if not folders:
+        return
     empty = spark.createDataFrame([], "value string")
-    for values in partitions:
-        empty.write.mode("overwrite").format(fmt).save(partition_folder(root, values))
+
+    def clear(folder: str) -> None:
+        empty.write.mode("overwrite").format(fmt).save(folder)
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(clear, folders))
 
 
 def write_jsonl(df: DataFrame, root: str, partition_cols: Sequence[str], max_records: int | None = None) -> None:
