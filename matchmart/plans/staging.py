@@ -40,8 +40,8 @@ from matchmart.functions import (
     capture_date,
     is_complete_json,
     json_whole_number,
+    parse_fraction,
     reject_reason,
-    variant_fraction,
 )
 from matchmart.operators.dedup import newest_per_group
 from matchmart.schemas import (
@@ -59,8 +59,8 @@ from matchmart.schemas import (
 from matchmart.sources import staging_io
 from matchmart.tables import load
 
-#: JSON shape a feed's body must have.
-FEED_SHAPES = {BOOTSTRAP_SOURCE: "OBJECT", FIXTURES_SOURCE: "ARRAY", LIVE_SOURCE: "OBJECT"}
+#: JSON shape a feed's body must have, as the first character of the value.
+FEED_SHAPES = {BOOTSTRAP_SOURCE: "{", FIXTURES_SOURCE: "[", LIVE_SOURCE: "{"}
 
 #: Typed schema of a staged fixture (fields the jobs read; others stay in the files).
 STAGED_FIXTURE_SCHEMA = (
@@ -106,18 +106,26 @@ EVENT_EXPLAIN_SCHEMA = (
 
 
 def _usable(raw: DataFrame, source_name: str) -> Column:
-    shape = FEED_SHAPES[source_name]
-    body_ok = is_complete_json(F.col("body")) & F.schema_of_variant(F.try_parse_json(F.col("body"))).startswith(shape)
+    # A complete JSON value is an object or an array exactly when its first
+    # non-blank character opens one; no need to walk the parsed document.
+    opener = "\\" + FEED_SHAPES[source_name]
+    body_ok = is_complete_json(F.col("body")) & F.col("body").rlike(f"^[ \\t\\r\\n]*{opener}")
     return (F.col("source_name") == source_name) & reject_reason(
         F.col("response_code"), F.col("response_headers")
     ).isNull() & F.coalesce(body_ok, F.lit(False))
 
 
-def chosen_documents(raw: DataFrame, source_name: str) -> DataFrame:
+def chosen_documents(raw: DataFrame, source_name: str, partitions: int | None = None) -> DataFrame:
     """Newest usable capture per request and capture day of one feed.
 
     Columns: source_name, source_parameters (canonical JSON), source_date,
     response_id, source_datetime, source_url, body.
+
+    A document holds many rows (a live page lists every player), so the
+    chosen documents are spread over ``partitions`` tasks (default: the
+    cluster's parallelism) by response id before they are flattened; a
+    fixed count keeps adaptive execution from merging the few large
+    documents back into one task.
     """
     usable = raw.where(_usable(raw, source_name)).select(
         "source_name",
@@ -128,12 +136,13 @@ def chosen_documents(raw: DataFrame, source_name: str) -> DataFrame:
         "source_url",
         "body",
     )
-    return newest_per_group(
+    chosen = newest_per_group(
         usable,
         ["source_name", "source_parameters", "source_date"],
         ["source_datetime", "response_id"],
         keep=["response_id", "source_datetime", "source_url", "body"],
     )
+    return chosen.repartition(partitions or raw.sparkSession.sparkContext.defaultParallelism, "response_id")
 
 
 def unparseable_documents(raw: DataFrame, source_name: str) -> DataFrame:
@@ -163,15 +172,16 @@ def bootstrap_items(docs: DataFrame, allowed: tuple[str, ...] = BOOTSTRAP_SECTIO
         "response_id",
         F.explode(F.try_variant_get(F.try_parse_json("body"), "$", "map<string,variant>")).alias("section", "value"),
     ).where(F.col("section").isin(*allowed))
-    kind = F.schema_of_variant("value")
-    as_list = F.transform(F.try_variant_get("value", "$", "array<variant>"), lambda v: F.to_json(v))
-    as_object = F.transform(
-        F.map_entries(F.try_variant_get("value", "$", "map<string,variant>")),
-        lambda e: F.to_json(F.create_map(e["key"], e["value"])),
-    )
+    # The casts succeed only for the matching JSON type, which tells lists,
+    # objects and scalars apart without building the value's schema.
+    as_array = F.try_variant_get("value", "$", "array<variant>")
+    as_map = F.try_variant_get("value", "$", "map<string,variant>")
     items = (
-        F.when(kind.startswith("ARRAY"), as_list)
-        .when(kind.startswith("OBJECT"), as_object)
+        F.when(as_array.isNotNull(), F.transform(as_array, lambda v: F.to_json(v)))
+        .when(
+            as_map.isNotNull(),
+            F.transform(F.map_entries(as_map), lambda e: F.to_json(F.create_map(e["key"], e["value"]))),
+        )
         .otherwise(F.array(F.to_json("value")))
     )
     return sections.select("section", "source_date", "response_id", F.explode(items).alias("item"))
@@ -194,32 +204,53 @@ def typed_fixtures(items: DataFrame) -> DataFrame:
     )
 
 
+#: A live document read with every scalar as text, so one parse serves all
+#: fields: fractions may be quoted or bare, and the conversions below decide.
+LIVE_DOCUMENT_SCHEMA = (
+    "struct<elements: array<struct<id: string, stats: struct<"
+    + ", ".join(f"{f}: string" for f in LIVE_STATS_FIELDS)
+    + ">, explain: array<struct<fixture: string, stats: array<struct<identifier: string, points: string, "
+    "value: string>>>>>>>"
+)
+
+
+def _whole(text: Column) -> Column:
+    """Text of an integral number as a long (``3``, ``"3"`` or ``3.0``); anything else null."""
+    as_decimal = F.trim(text).try_cast("decimal(38,6)")
+    return F.coalesce(
+        F.trim(text).try_cast("bigint"), F.when(as_decimal == F.floor(as_decimal), as_decimal.cast("bigint"))
+    )
+
+
+def _live_value(text: Column, name: str) -> Column:
+    kind = _live_field_type(name)
+    if kind == "double":
+        return parse_fraction(text)
+    if kind == "boolean":
+        return F.when(F.lower(F.trim(text)).isin("true", "false"), F.lower(F.trim(text)) == "true")
+    return _whole(text)
+
+
 def _live_elements(docs: DataFrame) -> DataFrame:
+    """One row per element of a live document, with the gameweek from the parameters."""
     rows = docs.select(
         _event_id(docs).alias("event_id"),
         "source_date",
         "response_id",
-        F.explode(F.try_variant_get(F.try_parse_json("body"), "$.elements", "array<variant>")).alias("el"),
+        F.explode(F.from_json("body", LIVE_DOCUMENT_SCHEMA)["elements"]).alias("el"),
     )
     return rows.where(F.col("event_id").isNotNull())
 
 
-def _live_field(stats: Column, name: str) -> Column:
-    member = F.try_variant_get(stats, f"$.{name}", "variant")
-    if name in LIVE_FRACTION_FIELDS:
-        return variant_fraction(member)
-    return F.try_variant_get(member, "$", _live_field_type(name))
-
-
 def gameweek_stats_rows(docs: DataFrame) -> DataFrame:
     """One row per listed player of a live document: event_id, source_date, response_id, id, 24 fields."""
-    elements = _live_elements(docs).withColumn("__stats", F.try_variant_get("el", "$.stats", "variant"))
+    elements = _live_elements(docs)
     return elements.select(
         "event_id",
         "source_date",
         "response_id",
-        F.try_variant_get("el", "$.id", "bigint").alias("id"),
-        *[_live_field(F.col("__stats"), f).alias(f) for f in LIVE_STATS_FIELDS],
+        _whole(F.col("el.id")).alias("id"),
+        *[_live_value(F.col(f"el.stats.{f}"), f).alias(f) for f in LIVE_STATS_FIELDS],
     )
 
 
@@ -229,16 +260,16 @@ def gameweek_explain_rows(docs: DataFrame) -> DataFrame:
         "event_id",
         "source_date",
         "response_id",
-        F.try_variant_get("el", "$.id", "bigint").alias("id"),
-        F.explode_outer(F.try_variant_get("el", "$.explain", "array<variant>")).alias("ex"),
+        _whole(F.col("el.id")).alias("id"),
+        F.explode_outer("el.explain").alias("ex"),
     )
     entries = elements.select(
         "event_id",
         "source_date",
         "response_id",
         "id",
-        F.try_variant_get("ex", "$.fixture", "bigint").alias("fixture"),
-        F.explode_outer(F.try_variant_get("ex", "$.stats", "array<variant>")).alias("st"),
+        _whole(F.col("ex.fixture")).alias("fixture"),
+        F.explode_outer("ex.stats").alias("st"),
     )
     return entries.select(
         "event_id",
@@ -246,9 +277,9 @@ def gameweek_explain_rows(docs: DataFrame) -> DataFrame:
         "response_id",
         "id",
         "fixture",
-        F.try_variant_get("st", "$.identifier", "string").alias("identifier"),
-        F.try_variant_get("st", "$.points", "bigint").alias("points"),
-        F.try_variant_get("st", "$.value", "bigint").alias("value"),
+        F.col("st.identifier").alias("identifier"),
+        _whole(F.col("st.points")).alias("points"),
+        _whole(F.col("st.value")).alias("value"),
     )
 
 
