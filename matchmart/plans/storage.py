@@ -43,13 +43,13 @@ LANDED_COLUMNS = (
 )
 
 
-def land_responses(spark: SparkSession, batch: DataFrame, root: str) -> int:
+def land_responses(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
     """Append a batch of captured responses to the landing table at ``root``.
 
     Idempotent: responses whose id is already landed, and repeats inside
     the batch, are skipped, so replaying a batch changes nothing.  Landed
     rows are never rewritten.  The table is partitioned by feed and capture
-    day.  Returns the number of rows appended.
+    day.  Returns the rows this call appended (checkpointed).
     """
     rows = batch.select(*LANDED_COLUMNS, capture_date(F.col("source_datetime")).alias("source_date"))
     rows = rows.dropDuplicates(["response_id"])
@@ -57,11 +57,11 @@ def land_responses(spark: SparkSession, batch: DataFrame, root: str) -> int:
         landed = spark.read.parquet(root).select("response_id")
         rows = rows.join(landed, "response_id", "left_anti")
     # Fixed before it is counted and written, so both see the same rows.
+    work_root(spark)
     rows = rows.checkpoint(eager=True)
-    count = rows.count()
-    if count:
+    if not rows.isEmpty():
         rows.write.mode("append").partitionBy("source_name", "source_date").parquet(root)
-    return count
+    return rows
 
 
 def land_raw_responses_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
