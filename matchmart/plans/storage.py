@@ -51,7 +51,7 @@ def land_responses(spark: SparkSession, batch: DataFrame, root: str) -> DataFram
     rows are never rewritten.  The table is partitioned by feed and capture
     day.  Returns the rows this call appended (checkpointed).
     """
-    rows = batch.select(*LANDED_COLUMNS, capture_date(F.col("source_datetime")).alias("source_date"))
+    rows = batch.withColumn("source_date", capture_date(F.col("source_datetime")))
     rows = rows.dropDuplicates(["response_id"])
     if staging_io.path_exists(spark, root):
         landed = spark.read.parquet(root).select("response_id")

@@ -243,3 +243,34 @@ def test_role_clusters_cover_players_with_enough_minutes(spark):
     rows = clusters.collect()
     assert rows and all(r.minutes >= 450 for r in rows)
     assert len({r.cluster for r in rows}) > 1
+
+
+def test_fetch_attempts_every_request_and_reports_failures(spark):
+    from matchmart.plans.reports import request_fanout
+    from matchmart.sources.fetch import fetch_responses
+
+    feeds = load(spark, data_dir("sf0.001"), "feed_sources")
+    requests = request_fanout(feeds)
+
+    # A made-up transport: gameweek 3 fails, every other request answers 200.
+    def transport(request):
+        if request["request_url"].endswith("/event/3/live/"):
+            return None, {}, None, "ConnectionError: refused"
+        return 200, {"content-type": "application/json"}, "{}", None
+
+    fetched = fetch_responses(requests, transport, partitions=4).collect()
+    assert len(fetched) == requests.count()
+    failed = [r for r in fetched if r.fetch_error]
+    assert [r.request_url for r in failed] == ["https://feeds.fantasy-league.test/api/event/3/live/"]
+    assert all(r.response_code == 200 for r in fetched if not r.fetch_error)
+
+
+def test_ingest_replay_lands_every_request_once(spark):
+    from matchmart.plans import ingest
+
+    landed = ingest.ingest_sources_from_tables(spark, data_dir("sf0.001")).collect()
+    feeds = load(spark, data_dir("sf0.001"), "feed_sources")
+    from matchmart.plans.reports import request_fanout
+
+    assert len(landed) == request_fanout(feeds).count()
+    assert len({r.response_id for r in landed}) == len(landed)
