@@ -82,12 +82,19 @@ VOLUME_TABLES = (
 
 
 def daily_volume(table_name: str, df: DataFrame) -> DataFrame:
-    """Rows, distinct ids and exact repeats of one table per day."""
-    counts = df.groupBy("source_date").agg(
-        F.count(F.lit(1)).alias("row_count"), F.countDistinct("id").alias("distinct_ids")
+    """Rows, distinct ids and exact repeats of one table per day.
+
+    Whole rows are grouped once (nested values compared by value), with
+    their multiplicity; a second, much smaller aggregation per day then
+    gives all three figures, so no join is needed.
+    """
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    per_day = rows.groupBy("source_date").agg(
+        F.sum("__copies").alias("row_count"),
+        F.count(F.lit(1)).alias("__distinct_rows"),
+        F.countDistinct("id").alias("distinct_ids"),
     )
-    distinct_rows = df.distinct().groupBy("source_date").agg(F.count(F.lit(1)).alias("__distinct_rows"))
-    return counts.join(distinct_rows, "source_date").select(
+    return per_day.select(
         F.lit(table_name).alias("table_name"),
         "source_date",
         "row_count",

@@ -992,3 +992,116 @@ def fixtures_to_json_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
 
 def request_fanout_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return request_fanout(load(spark, tables_dir, "feed_sources"))
+
+
+# --------------------------------------------------------------------------
+# Revisions of fixture stats and points by position
+
+
+def fixture_stat_history(fixture_snapshots: DataFrame) -> DataFrame:
+    """Revisions of stat entries between consecutive capture days.
+
+    Per fixture present on both days of a consecutive pair, and per
+    identifier and player, the summed value on each day (0 when the player
+    has no entry that day); one row where the two differ.  The feed revises
+    stats after a match (bonus points settle, own goals are reassigned), and
+    this shows every revision the mart absorbed.
+    """
+    days = _day_sequence(fixture_snapshots)
+    rows = fixture_snapshots.distinct().join(days, "source_date")
+    present = rows.select("id", "day_seq").distinct()
+    sides = rows.select(
+        "id",
+        "day_seq",
+        F.explode("stats").alias("item"),
+    ).select(
+        "id",
+        "day_seq",
+        F.col("item.identifier").alias("identifier"),
+        F.explode(F.concat(F.coalesce("item.h", F.array()), F.coalesce("item.a", F.array()))).alias("entry"),
+    )
+    totals = sides.groupBy("id", "day_seq", "identifier", F.col("entry.element").alias("player_id")).agg(
+        F.sum("entry.value").alias("value")
+    )
+    both_days = present.join(present.select("id", (F.col("day_seq") - 1).alias("day_seq")), ["id", "day_seq"])
+    keys = ["id", "identifier", "player_id"]
+    old = totals.join(both_days, ["id", "day_seq"]).select(*keys, "day_seq", F.col("value").alias("old_value"))
+    new = totals.join(both_days.select("id", (F.col("day_seq") + 1).alias("day_seq")), ["id", "day_seq"]).select(
+        *keys, (F.col("day_seq") - 1).alias("day_seq"), F.col("value").alias("new_value")
+    )
+    pairs = old.join(new, [*keys, "day_seq"], "full_outer").withColumns(
+        {
+            "old_value": F.coalesce("old_value", F.lit(0)).cast("bigint"),
+            "new_value": F.coalesce("new_value", F.lit(0)).cast("bigint"),
+        }
+    )
+    dated = pairs.join(days.select("day_seq", F.col("source_date").alias("prev_date")), "day_seq").join(
+        days.select((F.col("day_seq") - 1).alias("day_seq"), F.col("source_date").alias("cur_date")), "day_seq"
+    )
+    return dated.where(F.col("old_value") != F.col("new_value")).select(
+        F.col("id").alias("fixture_id"), "identifier", "player_id", "prev_date", "cur_date", "old_value", "new_value"
+    )
+
+
+FIXTURE_STAT_HISTORY_SQL = """
+WITH days AS (SELECT source_date, row_number() OVER (ORDER BY source_date) AS seq
+              FROM (SELECT DISTINCT source_date FROM fixture_snapshots)),
+r AS (SELECT DISTINCT f.*, days.seq FROM fixture_snapshots f JOIN days USING (source_date)),
+present AS (SELECT DISTINCT id, seq FROM r),
+items AS (SELECT id, seq, unnest(stats) AS item FROM r),
+entries AS (
+  SELECT id, seq, item.identifier AS identifier, unnest(coalesce(item.h, []) || coalesce(item.a, [])) AS e FROM items),
+t AS (SELECT id, seq, identifier, e.element AS player_id, sum(e.value) AS value FROM entries GROUP BY ALL),
+pairs AS (SELECT p.id, p.seq FROM present p JOIN present q ON q.id = p.id AND q.seq = p.seq + 1),
+k AS (
+  SELECT DISTINCT pairs.id, pairs.seq, t.identifier, t.player_id FROM pairs
+  JOIN t ON t.id = pairs.id AND (t.seq = pairs.seq OR t.seq = pairs.seq + 1))
+SELECT k.id AS fixture_id, k.identifier, k.player_id, d1.source_date AS prev_date, d2.source_date AS cur_date,
+  coalesce(o.value, 0) AS old_value, coalesce(n.value, 0) AS new_value
+FROM k
+JOIN days d1 ON d1.seq = k.seq JOIN days d2 ON d2.seq = k.seq + 1
+LEFT JOIN t o ON o.id = k.id AND o.seq = k.seq AND o.identifier = k.identifier AND o.player_id = k.player_id
+LEFT JOIN t n ON n.id = k.id AND n.seq = k.seq + 1 AND n.identifier = k.identifier AND n.player_id = k.player_id
+WHERE coalesce(o.value, 0) <> coalesce(n.value, 0)
+"""
+
+
+def gameweek_points_by_position(player_gameweek_stats: DataFrame, player_snapshots: DataFrame) -> DataFrame:
+    """Per gameweek and position: players who played and their points, on the newest live day.
+
+    Positions come from the newest player snapshot; players absent from it
+    fall under a null position.
+    """
+    played = (
+        latest_snapshot(player_gameweek_stats)
+        .where(F.col("minutes") > 0)
+        .select("id", "event_id", "total_points")
+        .distinct()
+    )
+    positions = latest_snapshot(player_snapshots).select("id", "element_type").distinct()
+    joined = played.join(positions, "id", "left")
+    return joined.groupBy(F.col("event_id").alias("gameweek_id"), "element_type").agg(
+        F.count(F.lit(1)).alias("players"),
+        F.sum("total_points").cast("bigint").alias("points"),
+        F.avg("total_points").alias("mean_points"),
+        F.max("total_points").alias("max_points"),
+    )
+
+
+GAMEWEEK_POINTS_BY_POSITION_SQL = """
+WITH s AS (SELECT DISTINCT id, event_id, total_points FROM player_gameweek_stats
+           WHERE source_date = (SELECT max(source_date) FROM player_gameweek_stats) AND minutes > 0),
+p AS (SELECT DISTINCT id, element_type FROM player_snapshots
+      WHERE source_date = (SELECT max(source_date) FROM player_snapshots))
+SELECT s.event_id AS gameweek_id, p.element_type, count(*) AS players, sum(s.total_points) AS points,
+  avg(s.total_points) AS mean_points, max(s.total_points) AS max_points
+FROM s LEFT JOIN p USING (id) GROUP BY ALL
+"""
+
+
+def fixture_stat_history_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fixture_stat_history(load(spark, tables_dir, "fixture_snapshots"))
+
+
+def gameweek_points_by_position_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gameweek_points_by_position(load(spark, tables_dir, "player_gameweek_stats"), load(spark, tables_dir, "player_snapshots"))

@@ -32,6 +32,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -550,9 +551,15 @@ def _fresh_layout(spark: SparkSession, name: str) -> StagingLayout:
     return StagingLayout(new_run_dir(spark, name))
 
 
+def _chosen(spark: SparkSession, tables_dir: str, source_name: str) -> DataFrame:
+    # Each staging job reads its documents several times (rows, partitions
+    # named, partitions written); they are kept after the first pass.
+    return chosen_documents(_raw(spark, tables_dir), source_name).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def stage_bootstrap_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = _fresh_layout(spark, "stage_bootstrap")
-    docs = chosen_documents(_raw(spark, tables_dir), BOOTSTRAP_SOURCE).cache()
+    docs = _chosen(spark, tables_dir, BOOTSTRAP_SOURCE)
     write_bootstrap(spark, docs, bootstrap_items(docs), layout)
     docs.unpersist()
     return read_bootstrap(spark, layout)
@@ -560,15 +567,17 @@ def stage_bootstrap_from_tables(spark: SparkSession, tables_dir: str) -> DataFra
 
 def stage_fixtures_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = _fresh_layout(spark, "stage_fixtures")
-    docs = chosen_documents(_raw(spark, tables_dir), FIXTURES_SOURCE)
+    docs = _chosen(spark, tables_dir, FIXTURES_SOURCE)
     write_fixtures(spark, docs, fixture_items(docs), layout)
+    docs.unpersist()
     return read_fixtures(spark, layout)
 
 
 def _stage_gameweek(spark: SparkSession, tables_dir: str) -> StagingLayout:
     layout = _fresh_layout(spark, "stage_gameweek")
-    docs = chosen_documents(_raw(spark, tables_dir), LIVE_SOURCE)
+    docs = _chosen(spark, tables_dir, LIVE_SOURCE)
     write_gameweek(spark, docs, gameweek_stats_rows(docs), gameweek_explain_rows(docs), layout)
+    docs.unpersist()
     return layout
 
 
@@ -582,8 +591,9 @@ def stage_gameweek_explain_from_tables(spark: SparkSession, tables_dir: str) ->
 
 def stage_total_players_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = _fresh_layout(spark, "stage_total_players")
-    docs = chosen_documents(_raw(spark, tables_dir), BOOTSTRAP_SOURCE)
+    docs = _chosen(spark, tables_dir, BOOTSTRAP_SOURCE)
     write_total_players(spark, docs, total_players_rows(docs), layout)
+    docs.unpersist()
     return read_total_players(spark, layout)
 
 

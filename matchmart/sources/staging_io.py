@@ -29,6 +29,11 @@ _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
 def _writer(df: DataFrame, partition_cols: Sequence[str], max_records: int | None):
+    # Rows of one partition folder are brought together first, so each folder
+    # gets a few files instead of one per writing task; the rebalance hint
+    # lets adaptive execution split a skewed folder and merge small ones.
+    if partition_cols:
+        df = df.hint("rebalance", *partition_cols)
     writer = df.write.mode("overwrite").options(**_DYNAMIC).partitionBy(*partition_cols)
     if max_records:
         writer = writer.option("maxRecordsPerFile", max_records)
