@@ -137,8 +137,9 @@ def orphan_references(
 ) -> DataFrame:
     """References on each table's newest day that match no player, team or fixture.
 
-    Each check is an anti-join of the references against the ids of the
-    referenced table's newest day, then a count per missing id.
+    Each check first counts references per id (a partial aggregate, so a
+    hot player's many rows collapse before the shuffle), then anti-joins
+    the distinct ids against the referenced table's newest ids.
     """
     fixtures = latest_snapshot(fixture_snapshots)
     players = latest_snapshot(player_snapshots)
@@ -156,9 +157,9 @@ def orphan_references(
     ]
     found = [
         refs.where(F.col("ref").isNotNull())
-        .join(targets, "ref", "left_anti")
         .groupBy("ref")
         .agg(F.count(F.lit(1)).alias("references"))
+        .join(targets, "ref", "left_anti")
         .select(F.lit(name).alias("check_name"), F.col("ref").alias("missing_id"), "references")
         for name, refs, targets in checks
     ]
