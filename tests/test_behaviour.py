@@ -274,3 +274,22 @@ def test_ingest_replay_lands_every_request_once(spark):
 
     assert len(landed) == request_fanout(feeds).count()
     assert len({r.response_id for r in landed}) == len(landed)
+
+
+def test_loose_raw_documents_are_read_whole_with_their_path_keys(spark, tmp_path):
+    from matchmart.sources.raw_documents import read_raw_documents
+
+    # Made-up documents laid out the way raw captures are stored.
+    documents = {
+        "raw/source_name:league_fixtures/source_date:2031-01-02/data001.json": '[{"id": 1},\n {"id": 2}]',
+        "raw/source_name:league_gameweek_live/event_id:7/source_date:2031-01-03/data001.json": '{"elements": []}',
+    }
+    for relative, body in documents.items():
+        target = tmp_path / relative
+        target.parent.mkdir(parents=True)
+        target.write_text(body)
+    rows = {r.source_name: r for r in read_raw_documents(spark, str(tmp_path / "raw")).collect()}
+    assert rows["league_fixtures"].body == documents["raw/source_name:league_fixtures/source_date:2031-01-02/data001.json"]
+    assert rows["league_fixtures"].event_id is None
+    assert rows["league_gameweek_live"].event_id == 7
+    assert rows["league_gameweek_live"].source_date == dt.date(2031, 1, 3)
