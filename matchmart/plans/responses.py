@@ -156,8 +156,8 @@ def malformed_bodies(raw: DataFrame) -> DataFrame:
 def _object_documents(raw: DataFrame, source_name: str) -> DataFrame:
     """Accepted documents of one feed whose body is one JSON object, once per response id."""
     docs = accepted(raw).where((F.col("source_name") == source_name) & is_complete_json(F.col("body")))
-    docs = docs.dropDuplicates(["response_id"]).withColumn("__doc", F.try_parse_json("body"))
-    return docs.where(F.schema_of_variant("__doc").startswith("OBJECT"))
+    docs = docs.where(F.col("body").rlike(r"^[ \t\r\n]*\{"))
+    return docs.dropDuplicates(["response_id"]).withColumn("__doc", F.try_parse_json("body"))
 
 
 def section_select(raw: DataFrame, allowed: tuple[str, ...] = BOOTSTRAP_SECTIONS) -> DataFrame:
@@ -166,17 +166,16 @@ def section_select(raw: DataFrame, allowed: tuple[str, ...] = BOOTSTRAP_SECTIONS
     sections = docs.select(
         "response_id", F.explode(F.try_variant_get("__doc", "$", "map<string,variant>")).alias("section", "value")
     )
-    kind = F.schema_of_variant("value")
+    # A cast to a list or an object succeeds only for that JSON type, which
+    # classifies a section without building its schema.
+    as_array = F.try_variant_get("value", "$", "array<variant>")
+    as_map = F.try_variant_get("value", "$", "map<string,variant>")
     return sections.select(
         "response_id",
         "section",
         F.col("section").isin(*allowed).alias("kept"),
-        F.when(kind.startswith("ARRAY"), "list").when(kind.startswith("OBJECT"), "object").otherwise("scalar").alias("kind"),
-        F.when(kind.startswith("ARRAY"), F.size(F.try_variant_get("value", "$", "array<variant>")))
-        .when(kind.startswith("OBJECT"), F.size(F.try_variant_get("value", "$", "map<string,variant>")))
-        .otherwise(1)
-        .cast("bigint")
-        .alias("items"),
+        F.when(as_array.isNotNull(), "list").when(as_map.isNotNull(), "object").otherwise("scalar").alias("kind"),
+        F.when(as_array.isNotNull(), F.size(as_array)).when(as_map.isNotNull(), F.size(as_map)).otherwise(1).cast("bigint").alias("items"),
     )
 
 

@@ -293,3 +293,48 @@ def test_loose_raw_documents_are_read_whole_with_their_path_keys(spark, tmp_path
     assert rows["league_fixtures"].event_id is None
     assert rows["league_gameweek_live"].event_id == 7
     assert rows["league_gameweek_live"].source_date == dt.date(2031, 1, 3)
+
+
+def test_section_report_and_contract_check_match_a_plain_reading(spark):
+    from matchmart.plans import responses
+    from matchmart.schemas import BOOTSTRAP_SECTIONS, EVENT_STATS_COLUMNS
+
+    raw = load(spark, data_dir("odd"), "raw_responses")
+    accepted = {
+        r.response_id: r
+        for r in raw.collect()
+        if r.response_code == 200
+        and {k.lower(): v for k, v in sorted((r.response_headers or {}).items(), key=lambda kv: kv[0] != "content-type")}.get("content-type")
+        == "application/json"
+    }
+
+    def parsed(body):
+        try:
+            return json.loads(body)
+        except (TypeError, ValueError):
+            return None
+
+    want_sections = set()
+    want_missing = set()
+    for rid, r in accepted.items():
+        doc = parsed(r.body)
+        if not isinstance(doc, dict):
+            continue
+        if r.source_name == "league_bootstrap":
+            for key, value in doc.items():
+                kind = "list" if isinstance(value, list) else "object" if isinstance(value, dict) else "scalar"
+                items = len(value) if kind != "scalar" else 1
+                want_sections.add((rid, key, key in BOOTSTRAP_SECTIONS, kind, items))
+        elif r.source_name == "league_gameweek_live" and doc.get("elements"):
+            elements = doc["elements"]
+            for column in EVENT_STATS_COLUMNS:
+                if column == "id":
+                    present = any("id" in e for e in elements)
+                else:
+                    present = any(column in (e.get("stats") or {}) for e in elements)
+                if not present:
+                    want_missing.add((rid, column))
+    got_sections = {tuple(r) for r in responses.section_select(raw).collect()}
+    got_missing = {(r.response_id, r.missing_column) for r in responses.column_contract(raw).collect()}
+    assert got_sections == want_sections
+    assert got_missing == want_missing
