@@ -338,3 +338,24 @@ def test_section_report_and_contract_check_match_a_plain_reading(spark):
     got_missing = {(r.response_id, r.missing_column) for r in responses.column_contract(raw).collect()}
     assert got_sections == want_sections
     assert got_missing == want_missing
+
+
+def test_incremental_staging_equals_batch_staging_for_every_table(spark):
+    from matchmart.streaming import replay
+
+    tables = data_dir("odd")
+    raw = load(spark, tables, "raw_responses")
+    streamed = staging.StagingLayout(
+        replay.replay_arrivals(spark, raw, jobs.start_incremental_staging, "equal-batch").output("staging")
+    )
+    batch = staging.stage_all(spark, raw, new_run_dir(spark, "batch-staging")).layout
+
+    def same(reader):
+        a, b = reader(spark, streamed), reader(spark, batch)
+        return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+    assert same(staging.read_bootstrap)
+    assert same(staging.read_fixtures)
+    assert same(staging.read_event_stats)
+    assert same(staging.read_event_explain)
+    assert same(staging.read_total_players)
