@@ -333,3 +333,70 @@ SELECT source_name, p AS source_parameters, source_date, count(*) AS deliveries,
   count(*) FILTER (WHERE accepted) AS accepted
 FROM r GROUP BY ALL HAVING count(*) > 1
 """
+
+_EVENT_ID_SQL = """CASE
+    WHEN json_type(try_cast(source_parameters AS JSON)) <> 'OBJECT' THEN NULL
+    WHEN json_type(source_parameters, '$.{member}') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(source_parameters, '$.{member}') AS BIGINT)
+    WHEN json_type(source_parameters, '$.{member}') = 'DOUBLE'
+         AND CAST(json_extract(source_parameters, '$.{member}') AS DOUBLE) = floor(CAST(json_extract(source_parameters, '$.{member}') AS DOUBLE))
+      THEN CAST(CAST(json_extract(source_parameters, '$.{member}') AS DOUBLE) AS BIGINT)
+    WHEN json_type(source_parameters, '$.{member}') = 'VARCHAR'
+         AND regexp_matches(trim(json_extract_string(source_parameters, '$.{member}')), '^[+-]?[0-9]+$')
+      THEN CAST(trim(json_extract_string(source_parameters, '$.{member}')) AS BIGINT)
+  END"""
+
+JSON_PARAM_EXTRACT_SQL = f"""
+SELECT response_id, {_EVENT_ID_SQL.format(member="event_id")} AS event_id, {_EVENT_ID_SQL.format(member="page")} AS page
+FROM raw_responses WHERE source_name = 'league_gameweek_live'
+"""
+
+PARTITION_PATH_SQL = f"""
+WITH r AS (
+  SELECT response_id, source_name, strftime(CAST(source_datetime AS DATE), '%Y-%m-%d') AS d,
+    CASE WHEN source_name = 'league_gameweek_live' THEN {_EVENT_ID_SQL.format(member="event_id")} END AS n,
+    source_name = 'league_gameweek_live' AS live, CAST(source_datetime AS DATE) AS day
+  FROM raw_responses)
+SELECT response_id,
+  CASE WHEN n IS NOT NULL THEN 'raw/source_name:' || source_name || '/event_id:' || n || '/source_date:' || d || '/data001.json'
+       ELSE 'raw/source_name:' || source_name || '/source_date:' || d || '/data001.json' END AS raw_path,
+  CASE WHEN live THEN 'staging/source_name=' || source_name || '/element=stats/event_id=' || coalesce(CAST(n AS VARCHAR), 'null')
+                      || '/source_date=' || d || '/'
+       ELSE 'staging/source_name=' || source_name || '/source_date=' || d || '/' END AS staging_path,
+  day AS parsed_date
+FROM r
+"""
+
+ROUTE_BY_SOURCE_SQL = f"""
+WITH r AS (
+  SELECT response_id, source_name, CAST(source_datetime AS DATE) AS source_date,
+    CASE WHEN source_name = 'league_gameweek_live' AND {_EVENT_ID_SQL.format(member="event_id")} IS NOT NULL
+         THEN 'raw/source_name:' || source_name || '/event_id:' || {_EVENT_ID_SQL.format(member="event_id")}
+              || '/source_date:' || strftime(CAST(source_datetime AS DATE), '%Y-%m-%d') || '/data001.json'
+         ELSE 'raw/source_name:' || source_name || '/source_date:' || strftime(CAST(source_datetime AS DATE), '%Y-%m-%d')
+              || '/data001.json' END AS raw_path
+  FROM raw_responses)
+SELECT f.source_name AS trigger_source, r.response_id, r.source_name, r.source_date
+FROM r JOIN feed_sources f ON contains(r.raw_path, f.trigger_folder)
+"""
+
+LATEST_CAPTURE_PER_REQUEST_SQL = f"""
+WITH v AS ({RESPONSE_VALIDATION_SQL}),
+a AS (
+  SELECT DISTINCT r.response_id, r.source_name, CAST(json(r.source_parameters) AS VARCHAR) AS source_parameters,
+    CAST(r.source_datetime AS DATE) AS source_date, r.source_datetime
+  FROM raw_responses r JOIN (SELECT DISTINCT response_id, accepted FROM v) v USING (response_id) WHERE v.accepted)
+SELECT source_name, source_parameters, source_date, response_id, source_datetime,
+  count(*) OVER (PARTITION BY source_name, source_parameters, source_date) AS captures
+FROM a
+QUALIFY row_number() OVER (PARTITION BY source_name, source_parameters, source_date
+                           ORDER BY source_datetime DESC, response_id DESC) = 1
+"""
+
+MALFORMED_BODIES_SQL = f"""
+WITH v AS ({RESPONSE_VALIDATION_SQL})
+SELECT r.response_id, r.source_name, CAST(r.source_datetime AS DATE) AS source_date,
+  coalesce(length(r.body), 0) AS body_chars
+FROM raw_responses r
+JOIN (SELECT DISTINCT response_id, accepted FROM v) v USING (response_id)
+WHERE v.accepted AND (r.body IS NULL OR NOT coalesce(json_valid(r.body), false))
+"""

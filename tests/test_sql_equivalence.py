@@ -27,6 +27,11 @@ CASES = {
     "content_type": (responses.header_content_type_from_tables, responses.HEADER_CONTENT_TYPE_SQL),
     "capture_dates": (responses.capture_date_from_tables, responses.CAPTURE_DATES_SQL),
     "duplicates": (responses.duplicate_responses_from_tables, responses.DUPLICATE_RESPONSES_SQL),
+    "params": (responses.json_param_extract_from_tables, responses.JSON_PARAM_EXTRACT_SQL),
+    "malformed": (responses.malformed_bodies_from_tables, responses.MALFORMED_BODIES_SQL),
+    "paths": (responses.partition_path_from_tables, responses.PARTITION_PATH_SQL),
+    "routing": (responses.route_by_source_from_tables, responses.ROUTE_BY_SOURCE_SQL),
+    "capture_choice": (responses.latest_capture_per_request_from_tables, responses.LATEST_CAPTURE_PER_REQUEST_SQL),
     "gameweek_points": (reports.player_gameweek_points_from_tables, reports.PLAYER_GAMEWEEK_POINTS_SQL),
     "points_reconciliation": (reports.points_reconciliation_from_tables, reports.POINTS_RECONCILIATION_SQL),
     "live_reconciliation": (reports.fixture_live_reconciliation_from_tables, reports.FIXTURE_LIVE_RECONCILIATION_SQL),
