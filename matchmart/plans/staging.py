@@ -106,18 +106,31 @@ EVENT_EXPLAIN_SCHEMA = (
 # Choosing documents
 
 
-def _usable(raw: DataFrame, source_name: str) -> Column:
+def _opens(opener: str) -> Column:
     # A complete JSON value is an object or an array exactly when its first
     # non-blank character opens one; no need to walk the parsed document.
-    opener = "\\" + FEED_SHAPES[source_name]
-    body_ok = is_complete_json(F.col("body")) & F.col("body").rlike(f"^[ \\t\\r\\n]*{opener}")
-    return (F.col("source_name") == source_name) & reject_reason(
-        F.col("response_code"), F.col("response_headers")
-    ).isNull() & F.coalesce(body_ok, F.lit(False))
+    return F.col("body").rlike(f"^[ \\t\\r\\n]*\\{opener}")
+
+
+def _usable(raw: DataFrame, source_name: str | None) -> Column:
+    """Captures staging can use: of ``source_name`` (``None``: any feed), accepted, one JSON value of the feed's shape."""
+    if source_name is None:
+        feed = F.col("source_name").isin(*FEED_SHAPES)
+        shape = None
+        for name, opener in FEED_SHAPES.items():
+            test = F.col("source_name") == name
+            shape = F.when(test, _opens(opener)) if shape is None else shape.when(test, _opens(opener))
+    else:
+        feed = F.col("source_name") == source_name
+        shape = _opens(FEED_SHAPES[source_name])
+    body_ok = shape & is_complete_json(F.col("body"))
+    return feed & reject_reason(F.col("response_code"), F.col("response_headers")).isNull() & F.coalesce(
+        body_ok, F.lit(False)
+    )
 
 
-def chosen_documents(raw: DataFrame, source_name: str, partitions: int | None = None) -> DataFrame:
-    """Newest usable capture per request and capture day of one feed.
+def chosen_documents(raw: DataFrame, source_name: str | None, partitions: int | None = None) -> DataFrame:
+    """Newest usable capture per request and capture day of one feed (``None``: every feed).
 
     Columns: source_name, source_parameters (canonical JSON), source_date,
     response_id, source_datetime, source_url, body.
@@ -339,7 +352,11 @@ def _partitions(df: DataFrame, cols: list[str]) -> list[dict]:
 
 
 def _clear_unwritten(spark: SparkSession, root: str, expected: DataFrame, written: DataFrame, cols: list[str], fmt: str) -> None:
-    """Empty the partitions the input documents name but no row was written to."""
+    """Empty the partitions the input documents name but no row was written to.
+
+    Only needed when the table existed before the write: a new table has no
+    old partition to clear.
+    """
     missing = expected.select(*cols).distinct().join(written.select(*cols).distinct(), cols, "left_anti")
     staging_io.clear_partitions(spark, root, _partitions(missing, cols), fmt)
 
@@ -347,7 +364,10 @@ def _clear_unwritten(spark: SparkSession, root: str, expected: DataFrame, writte
 def write_bootstrap(spark: SparkSession, docs: DataFrame, items: DataFrame, layout: StagingLayout) -> None:
     """Section items as JSON lines under ``element=<section>/source_date=D``."""
     rows = items.select(F.col("item"), F.col("section").alias("element"), "source_date")
+    existed = staging_io.path_exists(spark, layout.bootstrap)
     staging_io.write_json_text(rows, "item", layout.bootstrap, ["element", "source_date"])
+    if not existed:
+        return
     sections = docs.select(
         "source_date",
         F.explode(F.map_keys(F.try_variant_get(F.try_parse_json("body"), "$", "map<string,variant>"))).alias("element"),
@@ -357,8 +377,10 @@ def write_bootstrap(spark: SparkSession, docs: DataFrame, items: DataFrame, layo
 
 def write_fixtures(spark: SparkSession, docs: DataFrame, items: DataFrame, layout: StagingLayout) -> None:
     """Fixture items as JSON lines under ``source_date=D``; every field of the feed is kept."""
+    existed = staging_io.path_exists(spark, layout.fixtures)
     staging_io.write_json_text(items.select("item", "source_date"), "item", layout.fixtures, ["source_date"])
-    _clear_unwritten(spark, layout.fixtures, docs, items, ["source_date"], "text")
+    if existed:
+        _clear_unwritten(spark, layout.fixtures, docs, items, ["source_date"], "text")
 
 
 def write_gameweek(
@@ -366,8 +388,11 @@ def write_gameweek(
 ) -> None:
     """Both live tables as headed CSV under ``event_id=N/source_date=D``, from the same documents."""
     partition_cols = ["event_id", "source_date"]
+    existed = staging_io.path_exists(spark, layout.event_stats) or staging_io.path_exists(spark, layout.event_explain)
     staging_io.write_csv(stats, layout.event_stats, list(EVENT_STATS_COLUMNS), partition_cols)
     staging_io.write_csv(explain, layout.event_explain, list(EVENT_EXPLAIN_COLUMNS), partition_cols)
+    if not existed:
+        return
     expected = _live_elements_partitions(docs)
     _clear_unwritten(spark, layout.event_stats, expected, stats, partition_cols, "csv")
     _clear_unwritten(spark, layout.event_explain, expected, explain, partition_cols, "csv")
@@ -497,16 +522,16 @@ class StagingResult:
 def stage_all(spark: SparkSession, raw: DataFrame, root: str) -> StagingResult:
     """Stage every feed of ``raw`` under ``root`` and write the manifest last.
 
-    The chosen documents are used by several outputs, so each feed's choice
-    is written once under the staging root and read back, which also cuts
-    the lineage before the writes.
+    The chosen documents of all feeds come from one pass over the landing
+    table; they are used by several outputs, so they are written once under
+    the staging root (by feed) and read back, which also cuts the lineage
+    before the writes.
     """
     layout = StagingLayout(root)
-    docs = {}
-    for source_name in FEED_SHAPES:
-        path = f"{layout.root.rstrip('/')}/_documents/source_name={source_name}"
-        chosen_documents(raw, source_name).write.mode("overwrite").parquet(path)
-        docs[source_name] = spark.read.parquet(path)
+    path = f"{layout.root.rstrip('/')}/_documents"
+    chosen_documents(raw, None).write.mode("overwrite").partitionBy("source_name").parquet(path)
+    chosen = spark.read.parquet(path)
+    docs = {name: chosen.where(F.col("source_name") == name) for name in FEED_SHAPES}
     bootstrap = bootstrap_items(docs[BOOTSTRAP_SOURCE])
     fixtures = fixture_items(docs[FIXTURES_SOURCE])
     stats = gameweek_stats_rows(docs[LIVE_SOURCE])
