@@ -46,6 +46,7 @@ def local_session(
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .config("spark.checkpoint.dir", checkpoint_dir)
+        .config("spark.sql.warehouse.dir", f"{checkpoint_dir}/warehouse")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
