@@ -1105,3 +1105,96 @@ def fixture_stat_history_from_tables(spark: SparkSession, tables_dir: str) -> Da
 
 def gameweek_points_by_position_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gameweek_points_by_position(load(spark, tables_dir, "player_gameweek_stats"), load(spark, tables_dir, "player_snapshots"))
+
+
+def team_form_table(fixture_snapshots: DataFrame, matches: int = 5) -> DataFrame:
+    """Standings over each team's last ``matches`` scored matches of the newest fixtures snapshot.
+
+    Matches are ordered by kickoff (then fixture id); ``form`` lists the
+    results oldest first (W, D, L).  A team's window holds its own season's
+    matches only.
+    """
+    played = (
+        latest_snapshot(fixture_snapshots)
+        .where(F.col("team_h_score").isNotNull() & F.col("team_a_score").isNotNull() & F.col("kickoff_time").isNotNull())
+        .select("id", "kickoff_time", "team_h", "team_a", "team_h_score", "team_a_score")
+        .distinct()
+    )
+    sides = played.select(
+        "id",
+        "kickoff_time",
+        F.explode(
+            F.array(
+                F.struct(F.col("team_h").alias("team_id"), F.col("team_h_score").alias("gf"), F.col("team_a_score").alias("ga")),
+                F.struct(F.col("team_a").alias("team_id"), F.col("team_a_score").alias("gf"), F.col("team_h_score").alias("ga")),
+            )
+        ).alias("s"),
+    ).select("id", "kickoff_time", "s.*")
+    latest_first = Window.partitionBy("team_id").orderBy(F.desc("kickoff_time"), F.desc("id"))
+    recent = sides.withColumn("__n", F.row_number().over(latest_first)).where(F.col("__n") <= matches)
+    result = F.when(F.col("gf") > F.col("ga"), "W").when(F.col("gf") == F.col("ga"), "D").otherwise("L")
+    recent = recent.withColumn("__r", F.struct(F.col("kickoff_time"), F.col("id"), result.alias("r")))
+    table = recent.groupBy("team_id").agg(
+        F.count(F.lit(1)).alias("played"),
+        F.count(F.when(F.col("gf") > F.col("ga"), 1)).alias("won"),
+        F.count(F.when(F.col("gf") == F.col("ga"), 1)).alias("drawn"),
+        F.count(F.when(F.col("gf") < F.col("ga"), 1)).alias("lost"),
+        F.sum("gf").cast("bigint").alias("goals_for"),
+        F.sum("ga").cast("bigint").alias("goals_against"),
+        F.concat_ws("", F.transform(F.array_sort(F.collect_list("__r")), lambda x: x["r"])).alias("form"),
+    )
+    return table.withColumn("points", F.col("won") * 3 + F.col("drawn"))
+
+
+TEAM_FORM_TABLE_SQL = """
+WITH m AS (
+  SELECT DISTINCT id, kickoff_time, team_h, team_a, team_h_score, team_a_score FROM fixture_snapshots
+  WHERE source_date = (SELECT max(source_date) FROM fixture_snapshots)
+    AND team_h_score IS NOT NULL AND team_a_score IS NOT NULL AND kickoff_time IS NOT NULL),
+s AS (SELECT id, kickoff_time, team_h AS team_id, team_h_score AS gf, team_a_score AS ga FROM m
+      UNION ALL SELECT id, kickoff_time, team_a, team_a_score, team_h_score FROM m),
+r AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY team_id ORDER BY kickoff_time DESC, id DESC) <= 5)
+SELECT team_id, count(*) AS played, count(*) FILTER (WHERE gf > ga) AS won, count(*) FILTER (WHERE gf = ga) AS drawn,
+  count(*) FILTER (WHERE gf < ga) AS lost, sum(gf) AS goals_for, sum(ga) AS goals_against,
+  string_agg(CASE WHEN gf > ga THEN 'W' WHEN gf = ga THEN 'D' ELSE 'L' END, '' ORDER BY kickoff_time, id) AS form,
+  3 * count(*) FILTER (WHERE gf > ga) + count(*) FILTER (WHERE gf = ga) AS points
+FROM r GROUP BY team_id
+"""
+
+
+def player_price_value(player_gameweek_stats: DataFrame, player_snapshots: DataFrame) -> DataFrame:
+    """Season points per million of the newest price (prices are in tenths of a million)."""
+    points = (
+        latest_snapshot(player_gameweek_stats)
+        .select("id", "event_id", "total_points")
+        .distinct()
+        .groupBy("id")
+        .agg(F.sum("total_points").cast("bigint").alias("total_points"))
+    )
+    prices = latest_snapshot(player_snapshots).select("id", "now_cost").distinct().where(F.col("now_cost") > 0)
+    joined = points.join(prices, "id")
+    return joined.select(
+        F.col("id").alias("player_id"),
+        "total_points",
+        "now_cost",
+        (F.col("total_points") / (F.col("now_cost") / F.lit(10.0))).alias("points_per_million"),
+    )
+
+
+PLAYER_PRICE_VALUE_SQL = """
+WITH p AS (SELECT id, sum(total_points) AS total_points
+           FROM (SELECT DISTINCT id, event_id, total_points FROM player_gameweek_stats
+                 WHERE source_date = (SELECT max(source_date) FROM player_gameweek_stats)) GROUP BY id),
+c AS (SELECT DISTINCT id, now_cost FROM player_snapshots
+      WHERE source_date = (SELECT max(source_date) FROM player_snapshots) AND now_cost > 0)
+SELECT p.id AS player_id, p.total_points, c.now_cost, p.total_points / (c.now_cost / 10.0) AS points_per_million
+FROM p JOIN c USING (id)
+"""
+
+
+def team_form_table_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return team_form_table(load(spark, tables_dir, "fixture_snapshots"))
+
+
+def player_price_value_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return player_price_value(load(spark, tables_dir, "player_gameweek_stats"), load(spark, tables_dir, "player_snapshots"))
