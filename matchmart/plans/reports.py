@@ -1198,3 +1198,13 @@ def team_form_table_from_tables(spark: SparkSession, tables_dir: str) -> DataFra
 
 def player_price_value_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return player_price_value(load(spark, tables_dir, "player_gameweek_stats"), load(spark, tables_dir, "player_snapshots"))
+
+
+AS_OF_FIXTURES_DEFAULT_SQL = """
+WITH x AS (SELECT CAST(max(source_date) - INTERVAL 1 DAY AS DATE) AS as_of FROM fixture_snapshots),
+d AS (SELECT max(source_date) AS snapshot_date FROM fixture_snapshots WHERE source_date <= (SELECT as_of FROM x))
+SELECT (SELECT as_of FROM x) AS as_of, source_date AS snapshot_date, id AS fixture_id, event AS gameweek_id,
+  team_h AS home_team_id, team_a AS away_team_id, kickoff_time, team_h_score AS home_team_score,
+  team_a_score AS away_team_score
+FROM fixture_snapshots WHERE source_date = (SELECT snapshot_date FROM d)
+"""

@@ -55,6 +55,7 @@ CASES = {
     "stat_history": (reports.fixture_stat_history_from_tables, reports.FIXTURE_STAT_HISTORY_SQL),
     "points_by_position": (reports.gameweek_points_by_position_from_tables, reports.GAMEWEEK_POINTS_BY_POSITION_SQL),
     "team_form": (reports.team_form_table_from_tables, reports.TEAM_FORM_TABLE_SQL),
+    "as_of": (reports.as_of_fixtures_from_tables, reports.AS_OF_FIXTURES_DEFAULT_SQL),
     "price_value": (reports.player_price_value_from_tables, reports.PLAYER_PRICE_VALUE_SQL),
     "newest_dates": (monitors.max_snapshot_date_from_tables, monitors.MAX_SNAPSHOT_DATE_SQL),
     "missing_gameweeks": (monitors.missing_gameweeks_from_tables, monitors.MISSING_GAMEWEEKS_SQL),
