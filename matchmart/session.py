@@ -1,18 +1,19 @@
 """Session helpers: configuration and shared work folders.
 
 Jobs that write intermediate tables or stream checkpoints put them under
-the folder the cluster names in ``spark.checkpoint.dir``.  The setting is
-read from the session; only when it is unset (a local run or a test) does
-``work_root`` create a folder of its own and register it.
+the session's checkpoint folder, which a cluster names in
+``spark.checkpoint.dir``.  Only a local session may go without one:
+``work_root`` then creates a folder of its own.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs rely on.  They are runtime SQL settings, so they can be
 #: applied to a session someone else created.
@@ -59,25 +60,38 @@ def local_session(
     return configure(spark)
 
 
-# Folders made for sessions that name no checkpoint folder (local runs).
-_LOCAL_ROOTS: dict[int, str] = {}
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` when the cluster sets it.  Otherwise a new
-    local folder is made and registered as the checkpoint folder, which is
-    only appropriate for local sessions.
+    The folder the session already checkpoints to comes first, then the one
+    named by ``spark.checkpoint.dir``.  A local session without either gets a
+    new local folder.  On a cluster such a folder would exist on one machine
+    only, so a missing setting is an error there.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    current = context._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get().rstrip("/")
+    root = context.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = _LOCAL_ROOTS.setdefault(id(spark.sparkContext), tempfile.mkdtemp(prefix="matchmart-"))
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="matchmart-")
+    context.setCheckpointDir(root)
+    return context._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the work root for one run of a job."""
     return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the work root and read it back.
+
+    The plan runs once, later uses read the stored rows, and a lost executor
+    costs nothing that was already written.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
+from matchmart.operators.components import connected_components
 from matchmart.operators.dedup import newest_per_group
 from matchmart.operators.ranking import global_rank, top_k_per_group
-from matchmart.plans.models import connected_components
+from matchmart.session import work_root
 
 
 def _rows(seed: int = 5, n: int = 600):
@@ -75,3 +78,29 @@ def test_connected_components_equals_a_union_find(spark):
         groups.setdefault(find(v), set()).add(v)
     want = {v: min(members) for members in groups.values() for v in members}
     assert got == want
+
+
+def test_a_long_chain_is_one_component(spark):
+    edges = spark.range(306).selectExpr("id * 7 % 307 AS src", "(id + 1) * 7 % 307 AS dst")
+    components = connected_components(edges).collect()
+    assert len(components) == 307
+    assert {row.component for row in components} == {0}
+
+
+def test_a_cluster_session_without_a_shared_folder_is_refused():
+    class Context:
+        master = "yarn"
+
+        class _jsc:
+            class sc:
+                def getCheckpointDir(self):
+                    return self
+
+                def isDefined(self):
+                    return False
+
+        def getConf(self):
+            return {}
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        work_root(type("Session", (), {"sparkContext": Context()})())
