@@ -88,7 +88,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     pairs = saved(met, "benchmark-candidates")
     # The candidates' size is known here, so Spark broadcasts them only if they are few.
-    both = texts.join(pairs, "doc_id").join(items, "item_id")
+    both = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(pairs, "doc_id")
+    both = both.select("doc_id", "item_id", "shift", slotted_words(F.col("text")).alias("words")).join(items, "item_id")
 
     found = F.transform(_windows(template(F.col("words")), 1), lambda window: window["hash"])
     wanted = F.array_distinct(F.transform("item_windows", lambda window: window["hash"]))
