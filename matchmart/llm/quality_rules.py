@@ -27,6 +27,8 @@ BUCKETS = 1 << 16
 THRESHOLD = -0.06
 #: Weight of the raw distribution in each bucket's estimate, in trusted n-grams.
 PRIOR = 5.0
+#: Most trusted documents that the target distribution is fitted on.
+TRUSTED_SAMPLE = 100_000
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW = 8
@@ -70,11 +72,14 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, prio
     """Log ratio of each bucket's trusted to its raw probability.
 
     ``trusted`` lists the doc_id of trusted documents.  All documents count as
-    raw text, all trusted ones as trusted text.  Tasks count into arrays of
-    ``buckets`` numbers, so only those are shuffled.
+    raw text.  Trusted text is that of all trusted documents, or of
+    ``TRUSTED_SAMPLE`` chosen by a hash of their doc_id if there are more; so
+    many ids are small enough to broadcast, and no text is shuffled.  Tasks
+    count into arrays of ``buckets`` numbers.
     """
     marks = trusted.select(F.col("doc_id").alias("__trusted")).dropna().distinct()
-    rows = docs.select("doc_id", utf8("text")).join(marks, F.col("doc_id") == F.col("__trusted"), "left")
+    marks = marks.orderBy(F.xxhash64("__trusted"), "__trusted").limit(TRUSTED_SAMPLE)
+    rows = docs.select("doc_id", utf8("text")).join(F.broadcast(marks), F.col("doc_id") == F.col("__trusted"), "left")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, buckets), "i8")
