@@ -19,8 +19,13 @@ def utf8(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).cast("binary").alias(name)
 
 
+def parts(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of few rows, so that only few of its texts are Python objects at a time."""
+    return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+
+
 def map_batches(df: DataFrame, function: Callable[..., Iterator[dict] | dict], schema: str) -> DataFrame:
-    """Apply ``function(**columns)`` to every Arrow batch of ``df``.
+    """Apply ``function(**columns)`` to the rows of ``df``, some hundred at a time.
 
     The function gets each column as a list and returns a dict of equally long
     lists or arrays, named as in ``schema``.
@@ -29,9 +34,8 @@ def map_batches(df: DataFrame, function: Callable[..., Iterator[dict] | dict], s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            out = function(**{name: batch.column(i).to_pylist() for i, name in enumerate(names)})
-            yield pa.RecordBatch.from_pydict(out)
+            for part in parts(batch):
+                out = function(**{name: part.column(i).to_pylist() for i, name in enumerate(names)})
+                yield pa.RecordBatch.from_pydict(out)
 
     return df.mapInArrow(run, schema)

@@ -17,6 +17,7 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.llm.arrow import utf8
+from matchmart.llm.arrow import parts, utf8
 from matchmart.session import saved
 from matchmart.tables import load
 
@@ -149,7 +150,7 @@ def text_scores(docs: DataFrame, held_out: str, tokenizer_dir: str | None = None
         hashes, numbers, values = table.value
         logs = np.log10(numbers + SMOOTHING) - log_all
         row = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in chain.from_iterable(map(parts, batches)):
             out = []
             for text in batch.column(2).to_pylist():
                 found = _hashes(text.lower().split())

@@ -20,6 +20,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchmart.llm.arrow import parts
 from matchmart.session import saved
 from matchmart.tables import load
 
@@ -67,7 +69,7 @@ def token_pieces(
         encoder = byte_bpe(tokenizer_dir)
         seen = [0] * (capacity + 1)
         task = TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in chain.from_iterable(map(parts, batches)):
             out = defaultdict(list)
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 ids = np.array([*encoder.encode(text or "", allowed_special="all"), DOCUMENT_END], "<u4")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.llm.arrow import map_batches, utf8
+from matchmart.llm.arrow import map_batches, parts, utf8
 from matchmart.tables import load
 
 BUCKETS = 1 << 16
@@ -136,7 +137,7 @@ def keep_good(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD)
     ratios = log_ratios(docs, trusted)
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(parts, batches)):
             texts = batch.column(batch.schema.get_field_index("text")).cast(pa.binary()).to_pylist()
             yield batch.filter(pa.array([verdict(x or b"", ratios, threshold)[-1] for x in texts], pa.bool_()))
 
