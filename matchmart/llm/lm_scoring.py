@@ -32,7 +32,7 @@ from matchmart.session import saved
 from matchmart.tables import load
 
 #: Most words that tasks look up themselves (about 24 bytes each).
-FREQUENT_WORDS = 1_000_000
+FREQUENT_WORDS = 250_000
 SMOOTHING = 0.1
 #: Stands for a text's end in the table of counts; no word holds a line break.
 END = b"\n"
@@ -86,24 +86,35 @@ def piece_scores(counts: DataFrame, folder: str | None = None) -> dict[str, floa
     return {pieces.id_to_piece(i): score for i, score in enumerate(scores) if not pieces.is_control(i) and not pieces.is_unknown(i)}
 
 
-def lattice_score(word: str, scores: dict[str, float], longest: int) -> float:
+def prefixes(scores: dict[str, float]) -> dict[str, float | None]:
+    """The pieces with their scores, and all beginnings of pieces, so that a search can stop early."""
+    return {piece[:end]: None for piece in scores for end in range(1, len(piece))} | scores
+
+
+def lattice_score(word: str, pieces: dict[str, float | None]) -> float:
     """Natural log of the summed probability of all segmentations of a word.
 
-    A character that is no piece itself can always be spelled with byte pieces.
+    ``pieces`` comes from ``prefixes``.  A character that is no piece itself
+    can always be spelled with byte pieces.
     """
     text = WORD_START + word
-    forward = [0.0]
-    for end in range(1, len(text) + 1):
-        paths = []
-        for start in range(max(0, end - longest), end):
-            score = scores.get(text[start:end])
+    paths: list[list[float]] = [[] for _ in range(len(text) + 1)]
+    paths[0].append(0.0)
+    for start, here in enumerate(paths):
+        best = max(here)
+        total = best if len(here) == 1 else best + math.log(sum([math.exp(path - best) for path in here]))
+        for end in range(start + 1, len(text) + 1):
+            score = pieces.get(text[start:end], _NO_PIECE)
+            if score is _NO_PIECE:
+                break
             if score is not None:
-                paths.append(forward[start] + score)
-        if text[end - 1] not in scores:
-            paths.append(forward[end - 1] + sum(scores[f"<0x{byte:02X}>"] for byte in text[end - 1].encode()))
-        best = max(paths)
-        forward.append(best if len(paths) == 1 else best + math.log(sum(math.exp(path - best) for path in paths)))
-    return forward[-1]
+                paths[end].append(total + score)
+        if start < len(text) and pieces.get(text[start]) is None:
+            paths[start + 1].append(total + sum(pieces[f"<0x{byte:02X}>"] for byte in text[start].encode()))
+    return total
+
+
+_NO_PIECE = object()
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
@@ -112,12 +123,12 @@ def _hashes(words: list[bytes]) -> np.ndarray:
 
 def scored_words(counts: DataFrame, scores: dict[str, float]) -> DataFrame:
     """Hash, training count and log10 lattice probability of every word: (hash, count, score)."""
-    longest = max(map(len, scores))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = prefixes(scores)
         for batch in batches:
             words = batch.column(0).to_pylist()
-            values = [lattice_score(word.decode("utf-8", "replace"), scores, longest) / math.log(10) for word in words]
+            values = [lattice_score(word.decode("utf-8", "replace"), pieces) / math.log(10) for word in words]
             yield pa.RecordBatch.from_pydict({"hash": _hashes(words), "count": batch.column(1), "score": pa.array(values, pa.float64())})
 
     return counts.where(F.col("word") != F.lit(END)).mapInArrow(score, "hash long, count long, score double")
@@ -141,8 +152,9 @@ def text_scores(docs: DataFrame, held_out: str, tokenizer_dir: str | None = None
         if (room := room - n) < 0:
             least = count + 1
             break
-    known = words.where(F.col("count") >= least).toPandas().sort_values("hash")
-    table = docs.sparkSession.sparkContext.broadcast(tuple(known[name].to_numpy() for name in ("hash", "count", "score")))
+    known = words.where(F.col("count") >= least).toArrow()
+    by_hash = np.argsort(known.column("hash").to_numpy())
+    table = docs.sparkSession.sparkContext.broadcast(tuple(known.column(name).to_numpy()[by_hash] for name in ("hash", "count", "score")))
     log_all = math.log10(total + SMOOTHING * (distinct + 1))
     end = (math.log10(texts + SMOOTHING) - log_all, math.log10((texts + SMOOTHING) / (total + 2 * SMOOTHING)))
 
