@@ -6,21 +6,22 @@ explicit capture time, status, headers) and lands every response -- with
 its validation mark -- in the landing table.  The capture time is an
 argument of the run, never the time a process happened to start.
 
-``refresh_mart`` is the daily job: stage the newest documents, register
-the staged snapshot tables, republish the four dimension views and rebuild
-the stored fact.
+``refresh_mart`` is the daily job: stage the captured documents, register
+the staged tables, republish the four dimension views over them and rebuild
+the stored fact from them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchmart.functions import canonical_json, capture_date, header_lookup, reject_reason
 from matchmart.operators.dedup import newest_per_group
-from matchmart.plans import mart, staging, storage
+from matchmart.plans import document_mart, staging, storage
 from matchmart.plans.reports import request_fanout
 from matchmart.session import new_run_dir
 from matchmart.sources.fetch import Transport, fetch_responses, replay_transport
@@ -85,33 +86,47 @@ def ingest_sources(
 
 
 def requests_with_replay(feeds: DataFrame, raw: DataFrame) -> DataFrame:
-    """The feeds' requests, each carrying a captured response (if any) for replay.
+    """Every request of the newest capture day, each with its captured response for replay.
 
-    Captures are paged while requests are not, so a request is answered by
-    the first page of its newest capture day (then the newest capture).
+    A request of the feeds' list stands for all its captured pages: their
+    parameters hold the request's own one, and others such as the page.  Each is
+    answered by its newest capture of the day.  A request without a capture
+    stays, without a response.
     """
-    params = F.try_variant_get(F.try_parse_json(F.col("source_parameters")), "$", "map<string,variant>")
-    unpaged = F.to_json(F.map_filter(params, lambda k, v: k != F.lit("page")))
-    page = F.coalesce(F.try_variant_get(F.try_parse_json(F.col("source_parameters")), "$.page", "bigint"), F.lit(0))
-    captures = raw.select(
+    newest = raw.select(F.max(capture_date(F.col("source_datetime")))).scalar()
+    listed = request_fanout(feeds).select(
         "source_name",
-        F.coalesce(unpaged, F.lit("{}")).alias("params"),
-        capture_date(F.col("source_datetime")).alias("day"),
-        (-page).alias("first_page"),
-        "source_datetime",
+        F.col("parameter_value").cast("string").alias("value"),
+        F.col("request_url").alias("listed_url"),
+        F.col("source_parameters").alias("listed_parameters"),
+    ).distinct()
+    names = feeds.select("source_name", F.when(F.size("parameter_values") > 0, F.col("parameter_name")).alias("name"))
+    members = F.try_variant_get(F.try_parse_json("source_parameters"), "$", "map<string,string>")
+    captures = (
+        raw.where(capture_date(F.col("source_datetime")) == newest)
+        .join(names.distinct(), "source_name")
+        .select("source_name", F.get(F.map_values(F.map_filter(members, lambda k, v: k == F.col("name"))), 0).alias("value"),
+                canonical_json(F.col("source_parameters")).alias("source_parameters"), "source_datetime", "response_id")
+    )
+    chosen = newest_per_group(captures, ["source_name", "source_parameters"], ["source_datetime", "response_id"], keep=["value", "response_id"])
+    bodies = raw.select(
         "response_id",
+        "source_url",
         F.col("response_code").alias("replay_code"),
         F.col("response_headers").alias("replay_headers"),
         F.col("body").alias("replay_body"),
     )
-    chosen = newest_per_group(
-        captures,
-        ["source_name", "params"],
-        ["day", "first_page", "source_datetime", "response_id"],
-        keep=["replay_code", "replay_headers", "replay_body"],
+    copies = Window.partitionBy("response_id").orderBy("response_id")
+    answers = bodies.join(chosen, "response_id").withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    same = (listed["source_name"] == answers["source_name"]) & listed["value"].eqNullSafe(answers["value"])
+    return listed.join(answers, same, "left").select(
+        listed["source_name"],
+        F.coalesce("source_url", "listed_url").alias("request_url"),
+        F.coalesce("source_parameters", "listed_parameters").alias("source_parameters"),
+        "replay_code",
+        "replay_headers",
+        "replay_body",
     )
-    requests = request_fanout(feeds).withColumn("params", canonical_json(F.col("source_parameters")))
-    return requests.join(chosen, ["source_name", "params"], "left").drop("params")
 
 
 def _replay_capture_time(raw: DataFrame) -> dt.datetime:
@@ -124,7 +139,10 @@ def fetch_responses_from_tables(spark: SparkSession, tables_dir: str) -> DataFra
     feeds = load(spark, tables_dir, "feed_sources")
     raw = load(spark, tables_dir, "raw_responses")
     partitions = spark.sparkContext.defaultParallelism
-    return fetch_responses(requests_with_replay(feeds, raw), replay_transport(), partitions)
+    fetched = fetch_responses(requests_with_replay(feeds, raw), replay_transport(), partitions)
+    return fetched.withColumnRenamed("request_url", "source_url").drop("fetch_error").select(
+        "source_name", "source_parameters", "source_url", "response_code", "response_headers", "body"
+    )
 
 
 def ingest_sources_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,36 +164,20 @@ def ingest_sources_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
 # Daily rebuild
 
 
-MART_SOURCE_TABLES = ("fixture_snapshots", "player_snapshots", "team_snapshots", "gameweek_snapshots", "player_gameweek_stats")
-
-
-def refresh_mart(spark: SparkSession, raw: DataFrame, snapshots: dict[str, DataFrame], root: str) -> DataFrame:
-    """Stage, register, republish and rebuild; returns one summary row per object produced."""
-    result = staging.stage_all(spark, raw, f"{root}/staging")
-    manifest = staging.read_manifest(spark, result.layout)
-    database, tables_root = storage._run_database(spark, "mart")
-    storage.stage_snapshot_tables(spark, snapshots, tables_root, database)
-    storage.publish_dimension_views(spark, database)
-    fact = mart.player_fixture_fact(
-        spark.table(f"{database}.fixture_snapshots"), spark.table(f"{database}.player_gameweek_stats")
-    )
-    stored = storage.materialize_fact(spark, fact, database, tables_root)
-    staged = manifest.groupBy("staged_table").agg(F.sum("row_count").alias("row_count")).select(
-        F.lit("staged").alias("step"), F.col("staged_table").alias("object_name"), "row_count"
-    )
-    views = storage.view_row_counts(spark, database).select(
-        F.lit("view").alias("step"), F.col("view_name").alias("object_name"), "row_count"
-    )
-    table = stored.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit("table").alias("step"), F.lit(storage.FACT_TABLE_NAME).alias("object_name"), "row_count"
-    )
-    rejected = result.rejected.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit("rejected").alias("step"), F.lit("raw_responses").alias("object_name"), "row_count"
-    )
-    return staged.unionByName(views).unionByName(table).unionByName(rejected)
+def refresh_mart(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
+    """Rebuild the mart from the captured documents; returns one summary row per object produced."""
+    database, result, stored = document_mart.build_mart(spark, raw, root)
+    staged = staging.read_manifest(spark, result.layout).groupBy(F.col("staged_table").alias("object_name"))
+    views = storage.view_row_counts(spark, database).withColumnRenamed("view_name", "object_name")
+    counted = {
+        "staged": staged.agg(F.sum("row_count").alias("row_count")),
+        "view": views,
+        "table": stored.agg(F.count(F.lit(1)).alias("row_count")).withColumn("object_name", F.lit(storage.FACT_TABLE_NAME)),
+        "rejected": result.rejected.agg(F.count(F.lit(1)).alias("row_count")).withColumn("object_name", F.lit("raw_responses")),
+    }
+    steps = [rows.select(F.lit(step).alias("step"), "object_name", "row_count") for step, rows in counted.items()]
+    return reduce(DataFrame.unionByName, steps)
 
 
 def refresh_mart_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = load(spark, tables_dir, "raw_responses")
-    snapshots = {name: load(spark, tables_dir, name) for name in MART_SOURCE_TABLES}
-    return refresh_mart(spark, raw, snapshots, new_run_dir(spark, "refresh"))
+    return refresh_mart(spark, load(spark, tables_dir, "raw_responses"), new_run_dir(spark, "refresh"))

@@ -292,7 +292,8 @@ def player_history(player_snapshots: DataFrame) -> DataFrame:
     newest = player_snapshots.select(F.max("source_date")).scalar()
     marked = rows.select(
         "*",
-        F.coalesce(~same, F.lit(True)).alias("__starts"),
+        # The first day always starts a version, also one whose values are all null.
+        (~same | (F.row_number().over(by_day) == 1)).alias("__starts"),
         F.max("source_date").over(Window.partitionBy("id")).alias("__last_seen"),
     )
     versions = marked.where("__starts")

@@ -33,7 +33,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchmart.functions import (
@@ -129,17 +129,14 @@ def _usable(raw: DataFrame, source_name: str | None) -> Column:
     )
 
 
-def chosen_documents(raw: DataFrame, source_name: str | None, partitions: int | None = None) -> DataFrame:
+def chosen_documents(raw: DataFrame, source_name: str | None) -> DataFrame:
     """Newest usable capture per request and capture day of one feed (``None``: every feed).
 
     Columns: source_name, source_parameters (canonical JSON), source_date,
     response_id, source_datetime, source_url, body.
 
-    A document holds many rows (a live page lists every player), so the
-    chosen documents are spread over ``partitions`` tasks (default: the
-    cluster's parallelism) by response id before they are flattened; a
-    fixed count keeps adaptive execution from merging the few large
-    documents back into one task.
+    Captures are compared without their bodies; only the chosen ones' bodies
+    are shuffled, to join them and to spread them over tasks by their size.
     """
     usable = raw.where(_usable(raw, source_name)).select(
         "source_name",
@@ -148,15 +145,33 @@ def chosen_documents(raw: DataFrame, source_name: str | None, partitions: int |
         "response_id",
         "source_datetime",
         "source_url",
-        "body",
     )
     chosen = newest_per_group(
         usable,
         ["source_name", "source_parameters", "source_date"],
         ["source_datetime", "response_id"],
-        keep=["response_id", "source_datetime", "source_url", "body"],
+        keep=["response_id", "source_datetime", "source_url"],
+    )
+    # A redelivered response is in the table several times, with equal bodies.
+    copies = Window.partitionBy("response_id").orderBy("response_id")
+    bodies = raw.select("response_id", "body").join(chosen, "response_id")
+    bodies = bodies.withColumn("__copy", F.row_number().over(copies)).where("__copy = 1")
+    return bodies.select(*chosen.columns, "body").hint("rebalance")
+
+
+def rejected_documents(raw: DataFrame, source_name: str) -> DataFrame:
+    """Captures of a feed that staging skips, with the reason."""
+    reason = reject_reason(F.col("response_code"), F.col("response_headers"))
+    return (
+        raw.where((F.col("source_name") == source_name) & ~_usable(raw, source_name))
+        .select(
+            "response_id",
+            F.coalesce(reason, F.lit("unusable body")).alias("reason"),
+            "source_name",
+            capture_date(F.col("source_datetime")).alias("source_date"),
+        )
+        .distinct()
     )
-    return chosen.repartition(partitions or raw.sparkSession.sparkContext.defaultParallelism, "response_id")
 
 
 def unparseable_documents(raw: DataFrame, source_name: str) -> DataFrame:
@@ -368,10 +383,8 @@ def write_bootstrap(spark: SparkSession, docs: DataFrame, items: DataFrame, layo
     staging_io.write_json_text(rows, "item", layout.bootstrap, ["element", "source_date"])
     if not existed:
         return
-    sections = docs.select(
-        "source_date",
-        F.explode(F.map_keys(F.try_variant_get(F.try_parse_json("body"), "$", "map<string,variant>"))).alias("element"),
-    ).where(F.col("element").isin(*BOOTSTRAP_SECTIONS))
+    # Every section of a rebuilt day, so that one missing from the newest capture goes too.
+    sections = docs.select("source_date", F.explode(F.array(*map(F.lit, BOOTSTRAP_SECTIONS))).alias("element"))
     _clear_unwritten(spark, layout.bootstrap, sections, rows, ["element", "source_date"], "text")
 
 
@@ -404,7 +417,10 @@ def _live_elements_partitions(docs: DataFrame) -> DataFrame:
 
 def write_total_players(spark: SparkSession, docs: DataFrame, rows: DataFrame, layout: StagingLayout) -> None:
     """The entrant counts as one bare number per line under ``source_date=D``."""
+    existed = staging_io.path_exists(spark, layout.total_players)
     staging_io.write_scalar_series(rows, "total_players", layout.total_players, ["source_date"])
+    if existed:
+        _clear_unwritten(spark, layout.total_players, docs, rows, ["source_date"], "text")
 
 
 # --------------------------------------------------------------------------
@@ -549,7 +565,8 @@ def stage_all(spark: SparkSession, raw: DataFrame, root: str) -> StagingResult:
         read_event_stats(spark, layout),
         read_event_explain(spark, layout),
     )
-    manifest.write.mode("overwrite").parquet(layout.manifest)
+    # Other days' rows stay as they are.
+    manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_date").parquet(layout.manifest)
     rejected = None
     for source_name in FEED_SHAPES:
         part = unparseable_documents(raw, source_name)
@@ -557,8 +574,11 @@ def stage_all(spark: SparkSession, raw: DataFrame, root: str) -> StagingResult:
     return StagingResult(layout, rejected)
 
 
+MANIFEST_COLUMNS = ("staged_table", "source_date", "event_id", "response_ids", "source_url", "source_datetime", "row_count")
+
+
 def read_manifest(spark: SparkSession, layout: StagingLayout) -> DataFrame:
-    return spark.read.parquet(layout.manifest)
+    return spark.read.parquet(layout.manifest).select(*MANIFEST_COLUMNS)
 
 
 # --------------------------------------------------------------------------

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Texts keep their outer spaces, quotes, backslashes and line breaks.
+_CSV_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
@@ -98,12 +100,12 @@ def read_jsonl(spark: SparkSession, root: str, schema: StructType | str) -> Data
 
 def write_csv(df: DataFrame, root: str, columns: Sequence[str], partition_cols: Sequence[str], max_records: int | None = None) -> None:
     """Headed CSV with the given column order and no index column."""
-    _writer(df.select(*columns, *partition_cols), partition_cols, max_records).option("header", True).csv(root)
+    _writer(df.select(*columns, *partition_cols), partition_cols, max_records).options(header=True, **_CSV_TEXT).csv(root)
 
 
 def read_csv(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
     """Headed CSV; the header must name the schema's columns in order."""
-    return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(root)
+    return spark.read.schema(schema).options(header=True, enforceSchema=False, multiLine=True, **_CSV_TEXT).csv(root)
 
 
 def write_scalar_series(df: DataFrame, value_col: str, root: str, partition_cols: Sequence[str]) -> None:

@@ -238,10 +238,10 @@ def test_points_prediction_beats_the_player_mean(spark):
     assert model_error <= 0.95 * baseline_error
 
 
-def test_role_clusters_cover_players_with_enough_minutes(spark):
+def test_role_clusters_cover_every_player_who_played(spark):
     clusters = models.player_role_clusters_from_tables(spark, data_dir("sf0.01"))
     rows = clusters.collect()
-    assert rows and all(r.minutes >= 450 for r in rows)
+    assert rows and all(r.minutes > 0 for r in rows)
     assert len({r.cluster for r in rows}) > 1
 
 
@@ -265,17 +265,53 @@ def test_fetch_attempts_every_request_and_reports_failures(spark):
     assert all(r.response_code == 200 for r in fetched if not r.fetch_error)
 
 
-def test_ingest_replay_lands_every_request_once(spark):
+def test_ingest_replay_lands_every_page_of_the_newest_day(spark):
     from matchmart.plans import ingest
 
-    landed = ingest.ingest_sources_from_tables(spark, data_dir("sf0.001")).collect()
-    feeds = load(spark, data_dir("sf0.001"), "feed_sources")
-    from matchmart.plans.reports import request_fanout
-
-    assert len(landed) == request_fanout(feeds).count()
+    tables = data_dir("sf0.01")
+    landed = ingest.ingest_sources_from_tables(spark, tables).collect()
+    captured = _duck(
+        "sf0.01",
+        """WITH r AS (SELECT DISTINCT source_name, CAST(source_parameters AS JSON)::VARCHAR AS p, source_datetime::DATE AS day
+                     FROM '{d}/raw_responses.parquet')
+           SELECT source_name, p FROM r WHERE day = (SELECT max(day) FROM r)""",
+    )
+    assert {(r.source_name, frozenset(json.loads(r.source_parameters).items())) for r in landed} >= {
+        (name, frozenset(json.loads(p).items())) for name, p in captured
+    }
     assert len({r.response_id for r in landed}) == len(landed)
 
 
+def test_csv_texts_come_back_unchanged(spark, scratch):
+    # Made-up identifiers with everything that CSV treats specially.
+    texts = [" bps ", 'say "hi"', "a,b", "two\nlines", "back\\slash"]
+    rows = spark.createDataFrame([(text, i, 1) for i, text in enumerate(texts)], "identifier string, n int, day int")
+    staging_io.write_csv(rows, f"{scratch}/texts", ["identifier", "n"], ["day"])
+    back = staging_io.read_csv(spark, f"{scratch}/texts", "identifier string, n int, day int").orderBy("n").collect()
+    assert [row.identifier for row in back] == texts
+
+
+def test_a_history_starts_on_a_first_day_without_values(spark):
+    days = [(1, dt.date(2031, 1, 1), None, None, None), (1, dt.date(2031, 1, 2), 5, 40, "a")]
+    rows = spark.createDataFrame(days, "id long, source_date date, team long, now_cost long, status string")
+    assert sorted(row.valid_from for row in reports.player_history(rows).collect()) == [dt.date(2031, 1, 1), dt.date(2031, 1, 2)]
+
+
+def test_a_batch_that_stopped_after_landing_is_staged_when_retried(spark, scratch):
+    batch = load(spark, data_dir("sf0.001"), "raw_responses")
+    folders = jobs.StreamFolders(scratch)
+    storage.land_responses(spark, batch, folders.landed)
+    jobs.staging_batch(spark, batch, folders)
+    staged = jobs.staged_fixtures(spark, folders).count()
+    assert staged and staged == staging.stage_fixtures_from_tables(spark, data_dir("sf0.001")).count()
+
+
+def test_players_of_three_gameweeks_get_a_role(spark):
+    early = load(spark, data_dir("sf0.01"), "player_gameweek_stats").where("event_id <= 3")
+    assert models.player_role_clusters(early).count() > 0
+    assert models.player_role_clusters(early.where("event_id < 0")).count() == 0
+
+
 def test_loose_raw_documents_are_read_whole_with_their_path_keys(spark, tmp_path):
     from matchmart.sources.raw_documents import read_raw_documents
 
@@ -359,3 +395,23 @@ def test_incremental_staging_equals_batch_staging_for_every_table(spark):
     assert same(staging.read_event_stats)
     assert same(staging.read_event_explain)
     assert same(staging.read_total_players)
+
+
+def test_a_new_document_reaches_the_dimensions_and_the_fact(spark, scratch):
+    from matchmart.plans import document_mart, ingest
+
+    raw = load(spark, data_dir("sf0.001"), "raw_responses")
+    newest = raw.where("source_name = 'league_bootstrap' AND response_code = 200 AND try_parse_json(body) IS NOT NULL")
+    newest = newest.orderBy(F.desc("source_datetime")).limit(1)
+    # A made-up document of the next day with one player and one team.
+    body = '{"elements": [{"id": 1, "first_name": " New ", "second_name": "Name"}], "teams": [{"id": 5, "name": "Only"}]}'
+    added = newest.withColumns(
+        {"body": F.lit(body), "response_id": F.lit(-1).cast("long"), "source_datetime": F.expr("source_datetime + INTERVAL 1 DAY")}
+    )
+    database, _, fact = document_mart.build_mart(spark, raw.unionByName(added), scratch)
+    assert [tuple(row) for row in spark.table(f"{database}.dim_player").collect()] == [(1, " New ", "Name")]
+    assert spark.table(f"{database}.dim_team").count() == 1
+    assert fact.count() > 0
+    steps = {(row.step, row.object_name): row.row_count for row in ingest.refresh_mart(spark, raw, f"{scratch}/again").collect()}
+    assert steps["table", "fct_player_fixture"] == fact.count()
+    assert steps["view", "dim_player"] > 1
