@@ -27,7 +27,7 @@ BUCKETS = 1 << 16
 #: Lowest mean log ratio of a document that is kept.
 THRESHOLD = -0.06
 #: Weight of the raw distribution in each bucket's estimate, in trusted n-grams.
-PRIOR = 5.0
+PRIOR = 20.0
 #: Most trusted documents that the target distribution is fitted on.
 TRUSTED_SAMPLE = 100_000
 MIN_WORDS = 20
