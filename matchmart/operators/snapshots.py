@@ -27,12 +27,15 @@ def latest_snapshot(df: DataFrame, date_col: str = "source_date") -> DataFrame:
     return df.where(F.col(date_col) == newest)
 
 
-def latest_snapshot_per(df: DataFrame, keys: Sequence[str], date_col: str = "source_date") -> DataFrame:
+def latest_snapshot_per(df: DataFrame, keys: Sequence[str], date_col: str = "source_date", few_groups: bool = False) -> DataFrame:
     """Rows whose date is the greatest date among rows with the same ``keys``.
 
     A group missing from the newest day falls back to its own newest day.
     The newest date per group is a small aggregate (one row per group),
-    joined back on the keys.
+    joined back on the keys.  ``few_groups`` says that the number of groups is
+    bounded whatever the size of the data; they are then broadcast, so the rows
+    are not shuffled onto a few keys.
     """
     newest = df.groupBy(*keys).agg(F.max(date_col).alias("__newest"))
+    newest = F.broadcast(newest) if few_groups else newest
     return df.join(newest, list(keys)).where(F.col(date_col) == F.col("__newest")).drop("__newest")

@@ -23,7 +23,7 @@ from matchmart.functions import canonical_json, capture_date, header_lookup, rej
 from matchmart.operators.dedup import newest_per_group
 from matchmart.plans import document_mart, staging, storage
 from matchmart.plans.reports import request_fanout
-from matchmart.session import new_run_dir
+from matchmart.session import new_run_dir, saved
 from matchmart.sources.fetch import Transport, fetch_responses, replay_transport
 from matchmart.tables import load
 
@@ -65,7 +65,9 @@ def ingest_sources(
     """Fetch one day of every feed and land it; returns the landed rows with validation marks."""
     requests = requests if requests is not None else request_fanout(feeds)
     fetched = fetch_responses(requests, transport, partitions)
-    landed = storage.land_responses(spark, stamp_provenance(fetched, feeds, captured_at), landing_root)
+    # Stored, so that nothing is fetched twice.
+    fetched = saved(stamp_provenance(fetched, feeds, captured_at), "fetched")
+    landed = storage.land_responses(spark, fetched, landing_root)
     reason = reject_reason(F.col("response_code"), F.col("response_headers"))
     return spark.read.parquet(landing_root).join(landed.select("response_id"), "response_id").select(
         "response_id",

@@ -81,14 +81,23 @@ VOLUME_TABLES = (
 )
 
 
+#: Writes nulls and whole timestamps, so that different rows have different texts.
+_EXACT_JSON = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def daily_volume(table_name: str, df: DataFrame) -> DataFrame:
     """Rows, distinct ids and exact repeats of one table per day.
 
-    Whole rows are grouped once (nested values compared by value), with
-    their multiplicity; a second, much smaller aggregation per day then
-    gives all three figures, so no join is needed.
+    Rows are grouped by a digest of all their values, so nothing wide is
+    shuffled, with their multiplicity; a second, much smaller aggregation per
+    day then gives all three figures, so no join is needed.
     """
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    row = F.to_json(F.struct(*df.columns), _EXACT_JSON)
+    rows = df.groupBy("source_date", "id", F.sha2(row, 256).alias("__row")).agg(F.count(F.lit(1)).alias("__copies"))
     per_day = rows.groupBy("source_date").agg(
         F.sum("__copies").alias("row_count"),
         F.count(F.lit(1)).alias("__distinct_rows"),

@@ -490,17 +490,24 @@ WHERE rank <= 10
 
 
 def dreamteam_by_gameweek(player_gameweek_stats: DataFrame) -> DataFrame:
-    """Team-of-the-week players per gameweek on the newest live day, ranked by points."""
+    """Team-of-the-week players per gameweek on the newest live day, ranked by points.
+
+    All leagues' players of a gameweek share one ranking, so rows are numbered
+    by a range sort over all gameweeks; a rank is the distance to the
+    gameweek's first number.
+    """
     rows = (
         latest_snapshot(player_gameweek_stats)
         .where(F.col("in_dreamteam"))
         .select(F.col("event_id").alias("gameweek_id"), F.col("id").alias("player_id"), "total_points")
         .distinct()
     )
-    rank = F.row_number().over(
-        Window.partitionBy("gameweek_id").orderBy(F.desc_nulls_last("total_points"), F.asc("player_id"))
+    numbered = global_rank(rows, [F.asc("gameweek_id"), F.desc_nulls_last("total_points"), F.asc("player_id")], "number")
+    # One row per gameweek of a season.
+    first = F.broadcast(numbered.groupBy(F.col("gameweek_id").alias("week")).agg(F.min("number").alias("first")))
+    return numbered.join(first, F.col("gameweek_id").eqNullSafe(F.col("week"))).select(
+        "gameweek_id", "player_id", "total_points", (F.col("number") - F.col("first") + 1).alias("gameweek_rank")
     )
-    return rows.select("gameweek_id", "player_id", "total_points", rank.cast("bigint").alias("gameweek_rank"))
 
 
 DREAMTEAM_BY_GAMEWEEK_SQL = """
@@ -785,7 +792,8 @@ FROM g LEFT JOIN fw ON fw.event = g.id LEFT JOIN s ON s.event_id = g.id
 
 def latest_snapshot_per_gameweek(player_gameweek_stats: DataFrame) -> DataFrame:
     """Live stats of every gameweek at that gameweek's own newest capture day."""
-    rows = latest_snapshot_per(player_gameweek_stats, ["event_id"])
+    # A season has 38 gameweeks.
+    rows = latest_snapshot_per(player_gameweek_stats, ["event_id"], few_groups=True)
     return rows.select(
         "event_id",
         "source_date",

@@ -556,14 +556,16 @@ def stage_all(spark: SparkSession, raw: DataFrame, root: str) -> StagingResult:
     write_fixtures(spark, docs[FIXTURES_SOURCE], fixtures, layout)
     write_gameweek(spark, docs[LIVE_SOURCE], stats, explain, layout)
     write_total_players(spark, docs[BOOTSTRAP_SOURCE], total_players_rows(docs[BOOTSTRAP_SOURCE]), layout)
+    # Only the days written are counted: a short list, and a partition column of every staged table.
+    written = F.col("source_date").isin([row[0] for row in chosen.select("source_date").distinct().collect()])
     manifest = manifest_rows(
         docs[BOOTSTRAP_SOURCE],
-        read_bootstrap(spark, layout),
+        read_bootstrap(spark, layout).where(written),
         docs[FIXTURES_SOURCE],
-        spark.read.schema("item string, source_date date").text(layout.fixtures),
+        spark.read.schema("item string, source_date date").text(layout.fixtures).where(written),
         docs[LIVE_SOURCE],
-        read_event_stats(spark, layout),
-        read_event_explain(spark, layout),
+        read_event_stats(spark, layout).where(written),
+        read_event_explain(spark, layout).where(written),
     )
     # Other days' rows stay as they are.
     manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_date").parquet(layout.manifest)

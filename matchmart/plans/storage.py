@@ -12,7 +12,7 @@ import datetime as dt
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.functions import capture_date
@@ -43,25 +43,43 @@ LANDED_COLUMNS = (
 )
 
 
+def in_partitions_of(rows: DataFrame) -> Column:
+    """Whether a landed row lies in a feed and on a capture day that ``rows`` have.
+
+    Both are partition columns of the landing table, so a filter by this reads no other folders.
+    """
+    # Feeds and capture days of one batch: a short list.
+    keys = rows.select("source_name", "source_date").distinct().collect()
+    conditions = []
+    for i, name in enumerate(("source_name", "source_date")):
+        values = sorted({key[i] for key in keys if key[i] is not None})
+        conditions.append(F.col(name).isin(values) | F.col(name).isNull())
+    return conditions[0] & conditions[1]
+
+
 def land_responses(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
     """Append a batch of captured responses to the landing table at ``root``.
 
-    Idempotent: responses whose id is already landed, and repeats inside
-    the batch, are skipped, so replaying a batch changes nothing.  Landed
-    rows are never rewritten.  The table is partitioned by feed and capture
-    day.  Returns the rows this call appended (checkpointed).
+    Idempotent: responses whose id is already landed for their feed and
+    capture day, and repeats inside the batch, are skipped, so replaying a
+    batch changes nothing.  Landed rows are never rewritten.  The table is
+    partitioned by feed and capture day.  ``batch`` is read more than once and
+    must give the same rows each time.  Returns the ids this call appended.
     """
+    work_root(spark)
     rows = batch.withColumn("source_date", capture_date(F.col("source_datetime")))
-    rows = rows.dropDuplicates(["response_id"])
+    ids = rows.groupBy(F.col("response_id").alias("new_id")).agg(F.count(F.lit(1)).alias("copies"))
     if staging_io.path_exists(spark, root):
-        landed = spark.read.parquet(root).select("response_id")
-        rows = rows.join(landed, "response_id", "left_anti")
-    # Fixed before it is counted and written, so both see the same rows.
-    work_root(spark)
-    rows = rows.checkpoint(eager=True)
-    if not rows.isEmpty():
-        rows.write.mode("append").partitionBy("source_name", "source_date").parquet(root)
-    return rows
+        landed = spark.read.parquet(root).where(in_partitions_of(rows)).select("response_id")
+        ids = ids.join(landed, F.col("new_id").eqNullSafe(F.col("response_id")), "left_anti")
+    # Only the ids are fixed before the write; bodies are written once, and only repeated ones are shuffled.
+    ids = ids.checkpoint(eager=True)
+    if not ids.isEmpty():
+        same = F.col("response_id").eqNullSafe(F.col("new_id"))
+        once = rows.join(ids.where("copies = 1"), same, "left_semi")
+        repeated = rows.join(ids.where("copies > 1"), same, "left_semi").dropDuplicates(["response_id"])
+        once.unionByName(repeated).write.mode("append").partitionBy("source_name", "source_date").parquet(root)
+    return ids.select(F.col("new_id").alias("response_id"))
 
 
 def land_raw_responses_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matchmart.functions import header_lookup, is_complete_json
 from matchmart.plans import models, reports, sketches, staging, storage
-from matchmart.session import new_run_dir
+from matchmart.session import new_run_dir, saved
 from matchmart.sources import staging_io
 from matchmart.streaming import jobs
 from matchmart.tables import load
@@ -306,6 +306,33 @@ def test_a_batch_that_stopped_after_landing_is_staged_when_retried(spark, scratc
     assert staged and staged == staging.stage_fixtures_from_tables(spark, data_dir("sf0.001")).count()
 
 
+def _after_batches(spark, batches, handle, read):
+    folders = jobs.StreamFolders(new_run_dir(spark, "batches"))
+    for i, batch in enumerate(batches):
+        for _ in range(2):  # every batch is retried once
+            handle(spark, batch, folders, i)
+    return sorted(map(repr, read(spark, folders).collect()))
+
+
+def test_alerts_and_live_points_depend_neither_on_order_nor_on_retries(spark):
+    raw = load(spark, data_dir("sf0.001"), "raw_responses")
+    older = raw.where("source_name = 'league_gameweek_live'").limit(1)
+    # Made-up redelivery: an older capture of the same request that lands a minute after the newer one.
+    stale = older.withColumn("response_id", F.lit(-1).cast("bigint")).withColumn("source_datetime", F.expr("source_datetime - INTERVAL 1 SECOND"))
+    stale = stale.withColumn("landed_at", F.expr("landed_at + INTERVAL 1 MINUTE"))
+    rows = saved(raw.unionByName(stale), "arrivals")
+    parts = [rows.where(f"pmod(response_id, 3) = {i}") for i in range(3)]
+    jobs_and_readers = [
+        (lambda spark, batch, folders, _: jobs.late_documents_batch(spark, batch, folders), jobs.late_documents),
+        (jobs.live_points_batch, jobs.live_points),
+    ]
+    for handle, read in jobs_and_readers:
+        whole = _after_batches(spark, [rows], handle, read)
+        assert whole and whole == _after_batches(spark, parts, handle, read) == _after_batches(spark, parts[::-1], handle, read)
+        if read is jobs.late_documents:
+            assert any("response_id=-1," in row for row in whole)
+
+
 def test_players_of_three_gameweeks_get_a_role(spark):
     early = load(spark, data_dir("sf0.01"), "player_gameweek_stats").where("event_id <= 3")
     assert models.player_role_clusters(early).count() > 0
