@@ -8,6 +8,7 @@
   ``partitionBy`` would move every row into one task; instead the rows are
   range-partitioned by a sort, each partition's size is counted, and every
   row's rank is its partition's offset plus its position inside it.
+* ``rank_in_large_groups`` does the same within each of a few large groups.
 """
 
 from __future__ import annotations
@@ -62,3 +63,16 @@ def global_rank(df: DataFrame, order_cols: Sequence[Column], rank_col: str = "ra
     return ranked.withColumn(rank_col, (F.col("__offset") + position + 1).cast("bigint")).drop(
         "__part", "__pos", "__offset"
     )
+
+
+def rank_in_large_groups(df: DataFrame, group_col: str, order_cols: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Number the rows of every group 1..n by ``order_cols`` (a total order).
+
+    For groups whose number is bounded but whose size is not, such as the
+    gameweeks of a season: all rows are numbered together, and a rank is the
+    distance to the group's first number.
+    """
+    numbered = global_rank(df, [F.asc(group_col), *order_cols], "__number")
+    first = F.broadcast(numbered.groupBy(F.col(group_col).alias("__group")).agg(F.min("__number").alias("__first")))
+    ranked = numbered.join(first, F.col(group_col).eqNullSafe(F.col("__group")))
+    return ranked.withColumn(rank_col, F.col("__number") - F.col("__first") + 1).drop("__number", "__first", "__group")

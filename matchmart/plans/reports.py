@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchmart.functions import iso_utc_text, parse_fraction
-from matchmart.operators.ranking import global_rank, top_k_per_group
+from matchmart.operators.ranking import global_rank, rank_in_large_groups, top_k_per_group
 from matchmart.operators.snapshots import latest_snapshot, latest_snapshot_per
 from matchmart.plans.mart import (
     GAMEWEEK_DIMENSION_SQL,
@@ -492,9 +492,7 @@ WHERE rank <= 10
 def dreamteam_by_gameweek(player_gameweek_stats: DataFrame) -> DataFrame:
     """Team-of-the-week players per gameweek on the newest live day, ranked by points.
 
-    All leagues' players of a gameweek share one ranking, so rows are numbered
-    by a range sort over all gameweeks; a rank is the distance to the
-    gameweek's first number.
+    All leagues' players of a gameweek share one ranking.
     """
     rows = (
         latest_snapshot(player_gameweek_stats)
@@ -502,12 +500,7 @@ def dreamteam_by_gameweek(player_gameweek_stats: DataFrame) -> DataFrame:
         .select(F.col("event_id").alias("gameweek_id"), F.col("id").alias("player_id"), "total_points")
         .distinct()
     )
-    numbered = global_rank(rows, [F.asc("gameweek_id"), F.desc_nulls_last("total_points"), F.asc("player_id")], "number")
-    # One row per gameweek of a season.
-    first = F.broadcast(numbered.groupBy(F.col("gameweek_id").alias("week")).agg(F.min("number").alias("first")))
-    return numbered.join(first, F.col("gameweek_id").eqNullSafe(F.col("week"))).select(
-        "gameweek_id", "player_id", "total_points", (F.col("number") - F.col("first") + 1).alias("gameweek_rank")
-    )
+    return rank_in_large_groups(rows, "gameweek_id", [F.desc_nulls_last("total_points"), F.asc("player_id")], "gameweek_rank")
 
 
 DREAMTEAM_BY_GAMEWEEK_SQL = """

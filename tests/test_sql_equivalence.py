@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from matchmart.plans import mart, monitors, reports, responses, staging, storage
+from matchmart.plans import audit, mart, monitors, reports, responses, squad_planning, staging, storage
 from matchmart.streaming import jobs, replay
 from tests.compare import assert_same_multiset
 from tests.conftest import data_dir
@@ -57,6 +57,9 @@ CASES = {
     "team_form": (reports.team_form_table_from_tables, reports.TEAM_FORM_TABLE_SQL),
     "as_of": (reports.as_of_fixtures_from_tables, reports.AS_OF_FIXTURES_DEFAULT_SQL),
     "price_value": (reports.player_price_value_from_tables, reports.PLAYER_PRICE_VALUE_SQL),
+    "transfer_targets": (squad_planning.transfer_targets_from_tables, squad_planning.TRANSFER_TARGETS_SQL),
+    "captaincy": (squad_planning.captaincy_candidates_from_tables, squad_planning.CAPTAINCY_CANDIDATES_SQL),
+    "refetch": (audit.refetch_list_from_tables, audit.REFETCH_LIST_SQL),
     "newest_dates": (monitors.max_snapshot_date_from_tables, monitors.MAX_SNAPSHOT_DATE_SQL),
     "missing_gameweeks": (monitors.missing_gameweeks_from_tables, monitors.MISSING_GAMEWEEKS_SQL),
     "volumes": (monitors.snapshot_row_counts_from_tables, monitors.SNAPSHOT_ROW_COUNTS_SQL),
