@@ -3,9 +3,9 @@
 A full suffix array has an entry for every word.  Here only suffixes at
 minimisers stay: positions whose three-word hash is the least of a run of
 positions.  The choice depends on the words alone, so a shared passage keeps
-the same suffixes in every document.  The suffixes are sorted, each is compared
-with its neighbours from other documents, and the match is extended to the
-right and to the left.
+the same suffixes in every document.  The suffixes are sorted, neighbours that
+begin alike are compared, and their matches are extended to the right and to
+the left.
 
 A suffix travels with a hash of its first ``CORE`` words and short hashes of
 the words around them, never with its text.  Suffixes of one task with equal
@@ -32,6 +32,8 @@ MIN_WORDS = 50
 CORE = 24
 #: Of so many neighbouring positions at least one is kept; a passage of MIN_WORDS holds as many with their cores.
 RUN = MIN_WORDS - CORE
+#: Most suffixes of one core that are held in memory at a time.
+BLOCK = 100_000
 
 
 def sparse_suffixes(text: bytes) -> Iterator[tuple[int, int, bytes, bytes]]:
@@ -58,13 +60,6 @@ def sparse_suffixes(text: bytes) -> Iterator[tuple[int, int, bytes, bytes]]:
         )
 
 
-def _shared(a: bytes, b: bytes) -> int:
-    """Number of two-byte words that ``a`` and ``b`` begin with alike."""
-    if a == b:
-        return len(a) // 2
-    return next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b))) // 2
-
-
 _SCHEMA = "core long, right binary, left binary, doc_id long, starts array<int>, ends array<int>"
 
 
@@ -105,18 +100,44 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def _extended(suffixes: list[tuple]) -> Iterator[tuple[int, int, int]]:
+    """Passages around one core: (doc_id, start, end) where a suffix of another document goes on alike.
+
+    A passage of ``MIN_WORDS`` takes some of its words from the right of the
+    core and the others from the left.  For each such split, suffixes with the
+    same words on both sides are found by lookup, so no pairs are compared.
+    """
+    places = defaultdict(list)
+    for _, right, left, doc_id, starts, _ in suffixes:
+        places[right, left].append((doc_id, starts))
+    owners = {around: found[0][0] if all(doc_id == found[0][0] for doc_id, _ in found) else None for around, found in places.items()}
+    reach: dict[tuple, tuple[int, int]] = {}
+    for n in range(RUN + 1):
+        holders: dict[tuple, int | None] = {}  # None stands for several documents
+        fits = []
+        for (right, left), owner in owners.items():
+            if len(right) >= 2 * n and len(left) >= 2 * (RUN - n):
+                key = right[: 2 * n], left[: 2 * (RUN - n)]
+                fits.append(((right, left), key))
+                holders[key] = owner if holders.get(key, owner) == owner else None
+        for around, key in fits:
+            if holders[key] is None:
+                reach[around] = reach.get(around, (n, n))[0], n
+    for around, (least, most) in reach.items():
+        for doc_id, starts in places[around]:
+            yield from ((doc_id, at - (RUN - least), at + CORE + most) for at in starts)
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare sorted suffixes with the nearest ones of other documents before and after them."""
-    before, same = None, []  # the last suffix of another document, and those of the current one since
+    """Compare sorted suffixes with their neighbours that begin with the same core, and extend the matches."""
 
-    def match(a: tuple, b: tuple) -> None:
-        right, left = _shared(a[1], b[1]), _shared(a[2], b[2])
-        if CORE + right + left >= MIN_WORDS:
-            for _, _, _, doc_id, starts, _ in (a, b):
-                spans.extend((doc_id, at - left, at + CORE + right) for at in starts)
+    def passages(spans: set[tuple[int, int, int]]) -> pa.RecordBatch:
+        columns = list(zip(*spans, strict=True)) or [[]] * 3
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["doc_id", "start", "end"])
 
+    same: list[tuple] = []
     for batch in batches:
-        spans: list[tuple[int, int, int]] = []
+        spans: set[tuple[int, int, int]] = set()
         cores = batch.column(0).to_numpy()
         # Most cores occur once: only rows next to an equal core are looked at, and those at the edges of the batch.
         equal = np.ones(len(cores) + 1, bool)
@@ -124,19 +145,15 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         looked_at = equal[1:] | equal[:-1] | np.asarray(batch.column(1).is_null())
         for row in zip(*(column.to_pylist() for column in batch.filter(pa.array(looked_at)).columns), strict=True):
             if row[1] is None:
-                spans.extend((row[3], start, end) for start, end in zip(row[4], row[5], strict=True))
+                spans.update((row[3], start, end) for start, end in zip(row[4], row[5], strict=True))
                 continue
-            if same and same[-1][0] != row[0]:
-                before, same = None, []
-            if same and same[-1][3] != row[3]:
-                for other in same:
-                    match(other, row)
-                before, same = same[-1], []
-            elif before:
-                match(before, row)
+            if same and (same[0][0] != row[0] or len(same) == BLOCK):
+                spans.update(_extended(same) if len(same) > 1 else ())
+                # The nearest suffixes of a core that fills a block are compared with the next block too.
+                same = same[-BLOCK // 2 :] if same[0][0] == row[0] else []
             same.append(row)
-        columns = list(zip(*set(spans), strict=True)) or [[]] * 3
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["doc_id", "start", "end"])
+        yield passages(spans)
+    yield passages(set(_extended(same)))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:

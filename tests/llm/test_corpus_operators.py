@@ -119,6 +119,12 @@ def test_benchmark_leaks_are_found_with_other_values(spark, docs, nothing):
 def test_repeated_passages_equal_all_windows(spark, docs, nothing):
     shared = words(77, 55)
     texts = {i: f"{words(i, 40)} {shared} {words(i + 50, 30)}" for i in range(20, 26)} | {30: words(30, 200)}
+    chance = random.Random(5)
+    for i in range(40, 70):  # copies of one text, each with other words exchanged
+        copy = words(40, 300).split()
+        for _ in range(6):
+            copy[chance.randrange(300)] = words(chance.randrange(10**6), 1)
+        texts[i] = " ".join(copy)
     corpus = spark.createDataFrame(list(texts.items()), "doc_id long, text string").unionByName(docs.select("doc_id", "text").distinct())
     holders, split = defaultdict(set), {row.doc_id: (row.text or "").split() for row in corpus.collect()}
     for i, text in split.items():
