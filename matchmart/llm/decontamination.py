@@ -1,12 +1,14 @@
 """Benchmark questions in documents, also with other numbers, names and units.
 
 A text becomes a template: numbers, names and units after a number are marked
-as slots of their kind, punctuation and case go.  Every five-word window of a
-benchmark item is joined by hash with every fifth window of the documents, so
-a shared run of nine words always meets.  Each pair that meets is then checked
-as a whole: enough of the item's windows must occur in the document, and its
-slots must be filled consistently, one value of the item always standing for
-the same value in the document.
+as slots of their kind, punctuation and case go.  Every fourth of the different
+five-word windows of a benchmark item is joined by hash with all windows of the
+documents.  A document with four fifths of an item's windows lacks too few to
+avoid these, so every such pair meets, however short the item is.  Each pair
+that meets is then checked as a whole: enough of the item's windows must occur
+in the document, and at one of the places where most of them meet its slots
+must be filled consistently, one value of the item always standing for the same
+value in the document.
 
 Everything is built from SQL functions.
 """
@@ -21,6 +23,8 @@ from matchmart.tables import load
 
 WINDOW = 5
 MIN_SIMILARITY = 0.8
+#: Every so many of an item's windows are looked for.  With D windows, ceil(D / 4) are more than the D / 5 that may be missing.
+STEP = 4
 UNITS = (
     "mm cm m km in ft yd mi mg g kg t oz lb ml cl l gal s sec min h hr hours minutes seconds days weeks months years "
     "percent euros dollars pounds eur usd gbp meters metres kilometers kilometres miles grams kilograms liters litres degrees"
@@ -55,13 +59,12 @@ def _once(value: Column, function) -> Column:
     return F.get(F.transform(F.array(value), function), 0)
 
 
-def _windows(words: Column, step: int) -> Column:
-    """Hash of every ``step``-th window, with its position."""
+def _windows(words: Column) -> Column:
+    """Hash of every window, with its position."""
 
     def hashed(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - WINDOW, F.lit(0)), F.lit(step))
-        starts = F.filter(starts, lambda i: i + WINDOW <= F.size(words))
-        return F.transform(starts, lambda i: F.struct(F.xxhash64(F.slice(words, i + 1, WINDOW)).alias("hash"), i.alias("at")))
+        starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.struct(F.xxhash64(*(F.get(words, i + k) for k in range(WINDOW))).alias("hash"), i.alias("at")))
 
     return _once(words, hashed)
 
@@ -75,39 +78,39 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     nothing; repeated rows give one pair; other columns are ignored.
     """
     items = benchmark.select("item_id", slotted_words(F.col("text")).alias("item")).dropna().dropDuplicates(["item_id"])
-    items = saved(items.withColumn("item_windows", _windows(template(F.col("item")), 1)), "benchmark-items")
-    asked = items.select("item_id", F.inline("item_windows")).withColumnRenamed("at", "item_at")
+    items = items.withColumn("item_windows", _windows(template(F.col("item"))))
+    items = saved(items.withColumn("wanted", F.array_distinct(F.transform("item_windows", lambda window: window["hash"]))), "benchmark-items")
+    chosen = items.withColumn("chosen", F.filter("wanted", lambda _, i: i % STEP == 0))
+    asked = chosen.select("item_id", F.inline(F.filter("item_windows", lambda window: F.array_contains("chosen", window["hash"]))))
+    asked = asked.withColumnRenamed("at", "item_at")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), slotted_words(F.col("text")).alias("words")).where("doc_id IS NOT NULL")
-    seen = texts.withColumn("words", template(F.col("words"))).select("doc_id", F.inline(_windows(F.col("words"), WINDOW)))
+    seen = texts.withColumn("words", template(F.col("words"))).select("doc_id", F.inline(_windows(F.col("words"))))
     met = (
         seen.join(saved(asked, "benchmark-windows"), "hash")
         .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("doc_id", "item_id")
-        .agg(F.max_by("shift", F.struct("n", "shift")).alias("shift"))
+        .agg(F.collect_list(F.struct("n", "shift")).alias("met"), F.max("n").alias("most"))
+        .select("doc_id", "item_id", F.transform(F.filter("met", lambda x: x["n"] == F.col("most")), lambda x: x["shift"]).alias("shifts"))
     )
     pairs = saved(met, "benchmark-candidates")
     # The candidates' size is known here, so Spark broadcasts them only if they are few.
     both = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(pairs, "doc_id")
-    both = both.select("doc_id", "item_id", "shift", slotted_words(F.col("text")).alias("words")).join(items, "item_id")
+    both = both.select("doc_id", "item_id", "shifts", slotted_words(F.col("text")).alias("words")).join(items, "item_id")
 
-    found = F.transform(_windows(template(F.col("words")), 1), lambda window: window["hash"])
-    wanted = F.array_distinct(F.transform("item_windows", lambda window: window["hash"]))
-    facing = F.transform(
-        "item",
-        lambda value, i: F.struct(value.alias("item"), F.get(F.col("words"), i + F.col("shift")).alias("doc")),
-    )
-    slots = F.filter(facing, lambda x: (x["item"] < "\x04") & (F.substring(x["item"], 1, 1) == F.substring(x["doc"], 1, 1)))
-    checked = both.select(
-        "doc_id",
-        "item_id",
-        (F.size(F.array_intersect(wanted, found)) / F.size(wanted)).alias("similarity"),
-        F.array_distinct(slots).alias("slots"),
-    )
-    consistent = _once(F.col("slots"), lambda x: F.size(x) == F.size(F.array_distinct(F.transform(x, lambda y: y["item"]))))
+    def slots(shift: Column) -> Column:
+        """The item's slot values and those that face them in the document."""
+        facing = F.transform("item", lambda value, i: F.struct(value.alias("item"), F.get(F.col("words"), i + shift).alias("doc")))
+        return F.array_distinct(F.filter(facing, lambda x: (x["item"] < "\x04") & (F.substring(x["item"], 1, 1) == F.substring(x["doc"], 1, 1))))
+
+    found = F.transform(_windows(template(F.col("words"))), lambda window: window["hash"])
+    similar = both.withColumn("similarity", F.size(F.array_intersect("wanted", found)) / F.size("wanted")).where(F.col("similarity") >= MIN_SIMILARITY)
+    places = similar.select("doc_id", "item_id", "similarity", F.transform("shifts", slots).alias("places"))
+    consistent = F.filter("places", lambda x: F.size(x) == F.size(F.array_distinct(F.transform(x, lambda y: y["item"]))))
     return (
-        checked.where((F.col("similarity") >= MIN_SIMILARITY) & consistent)
-        .select("doc_id", "item_id", "similarity", F.forall("slots", lambda x: x["item"] == x["doc"]).alias("same_values"))
+        places.withColumn("places", consistent)
+        .where(F.size("places") > 0)
+        .select("doc_id", "item_id", "similarity", F.exists("places", lambda x: F.forall(x, lambda y: y["item"] == y["doc"])).alias("same_values"))
         .dropDuplicates(["doc_id", "item_id"])
     )
 

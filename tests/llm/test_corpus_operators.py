@@ -116,6 +116,18 @@ def test_benchmark_leaks_are_found_with_other_values(spark, docs, nothing):
     assert benchmark_leaks(nothing, asked).count() == 0
 
 
+def test_short_benchmark_items_are_found_at_every_position(spark):
+    # Made-up questions of five to nine words, each behind zero to nine other words.
+    question = "which river flows through the old town below".split() + ["hills"]
+    items = {n: " ".join(question[:n]) for n in range(5, 10)}
+    texts = [(10 * n + at, f"{words(n, at)} {item} {words(at, 30)}") for n, item in items.items() for at in range(10)]
+    texts.append((200, f"from 12 km to 12 km {words(3, 20)} from 7 km to 9 km {words(4, 20)}"))
+    corpus = spark.createDataFrame(texts, "doc_id long, text string")
+    asked = spark.createDataFrame([*items.items(), (20, "From 12 km to 12 km")], "item_id long, text string")
+    found = {(row.doc_id, row.item_id) for row in benchmark_leaks(corpus, asked).where("same_values").collect()}
+    assert {(10 * n + at, n) for n in items for at in range(10)} | {(200, 20)} <= found
+
+
 def test_repeated_passages_equal_all_windows(spark, docs, nothing):
     shared = words(77, 55)
     texts = {i: f"{words(i, 40)} {shared} {words(i + 50, 30)}" for i in range(20, 26)} | {30: words(30, 200)}
