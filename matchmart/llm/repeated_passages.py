@@ -10,7 +10,8 @@ the left.
 A suffix travels with a hash of its first ``CORE`` words and short hashes of
 the words around them, never with its text.  Suffixes of one task with equal
 surroundings are settled there and only one of them is sent on, so a passage
-that a third of all documents share stays small.
+that a third of all documents share stays small.  Where a core has more
+suffixes than fit in memory, Spark groups them by the words around it instead.
 """
 
 from __future__ import annotations
@@ -26,13 +27,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchmart.llm.arrow import utf8
+from matchmart.session import saved
 from matchmart.tables import load
 
 MIN_WORDS = 50
 CORE = 24
 #: Of so many neighbouring positions at least one is kept; a passage of MIN_WORDS holds as many with their cores.
 RUN = MIN_WORDS - CORE
-#: Most suffixes of one core that are held in memory at a time.
+#: Most suffixes of one core that are compared in memory.
 BLOCK = 100_000
 
 
@@ -83,10 +85,11 @@ def _in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append((doc_id, None, None, doc_id, *map(list, zip(*_merged(spans), strict=True))))
         yield pa.RecordBatch.from_arrays(
             [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True) if rows else [[]] * 6, _TYPES, strict=True)],
-            ["core", "right", "left", "doc_id", "starts", "ends"],
+            _NAMES,
         )
 
 
+_NAMES = ["core", "right", "left", "doc_id", "starts", "ends"]
 _TYPES = (pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()))
 
 
@@ -129,15 +132,21 @@ def _extended(suffixes: list[tuple]) -> Iterator[tuple[int, int, int]]:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare sorted suffixes with their neighbours that begin with the same core, and extend the matches."""
+    """Compare sorted suffixes that begin with the same core, and extend the matches.
 
-    def passages(spans: set[tuple[int, int, int]]) -> pa.RecordBatch:
-        columns = list(zip(*spans, strict=True)) or [[]] * 3
-        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["doc_id", "start", "end"])
+    Yields passages, and unchanged the suffixes of cores that have more than ``BLOCK``.
+    """
+
+    def rows_of(spans: set[tuple[int, int, int]], crowded: list[tuple]) -> pa.RecordBatch:
+        rows = [(None, None, None, doc_id, [start], [end]) for doc_id, start, end in spans] + crowded
+        columns = zip(*rows, strict=True) if rows else [[]] * 6
+        return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, _TYPES, strict=True)], _NAMES)
 
     same: list[tuple] = []
+    crowded_core = None
     for batch in batches:
         spans: set[tuple[int, int, int]] = set()
+        crowded: list[tuple] = []
         cores = batch.column(0).to_numpy()
         # Most cores occur once: only rows next to an equal core are looked at, and those at the edges of the batch.
         equal = np.ones(len(cores) + 1, bool)
@@ -146,14 +155,39 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in zip(*(column.to_pylist() for column in batch.filter(pa.array(looked_at)).columns), strict=True):
             if row[1] is None:
                 spans.update((row[3], start, end) for start, end in zip(row[4], row[5], strict=True))
-                continue
-            if same and (same[0][0] != row[0] or len(same) == BLOCK):
-                spans.update(_extended(same) if len(same) > 1 else ())
-                # The nearest suffixes of a core that fills a block are compared with the next block too.
-                same = same[-BLOCK // 2 :] if same[0][0] == row[0] else []
-            same.append(row)
-        yield passages(spans)
-    yield passages(set(_extended(same)))
+            elif row[0] == crowded_core:
+                crowded.append(row)
+            elif same and same[0][0] == row[0] and len(same) == BLOCK:
+                crowded_core = row[0]
+                crowded += [*same, row]
+                same = []
+            else:
+                if same and same[0][0] != row[0]:
+                    spans.update(_extended(same) if len(same) > 1 else ())
+                    same = []
+                same.append(row)
+        yield rows_of(spans, crowded)
+    yield rows_of(set(_extended(same)), [])
+
+
+def _crowded_passages(suffixes: DataFrame) -> DataFrame:
+    """Passages around cores of any number of suffixes: (doc_id, start, end).
+
+    As in ``_extended``, every split of a passage's words to both sides of the
+    core is a key, and a key that two documents have is a shared passage.
+    """
+    splits = suffixes.select("*", F.explode(F.sequence(F.lit(0), F.lit(RUN))).alias("n"))
+    splits = splits.where((F.length("right") >= 2 * F.col("n")) & (F.length("left") >= 2 * (RUN - F.col("n"))))
+    around = F.col("right").substr(F.lit(1), 2 * F.col("n")), F.col("left").substr(F.lit(1), 2 * (RUN - F.col("n")))
+    keyed = splits.select(F.xxhash64("core", "n", *around).alias("key"), "doc_id", "starts", "n")
+    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("key")
+    return (
+        keyed.join(shared, "key")
+        .select("doc_id", F.explode("starts").alias("at"), "n")
+        .groupBy("doc_id", "at")
+        .agg((F.col("at") - RUN + F.min("n")).alias("start"), (F.col("at") + CORE + F.max("n")).alias("end"))
+        .select("doc_id", F.col("start").cast("long"), F.col("end").cast("long"))
+    )
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -168,7 +202,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), utf8("text"))
     suffixes = rows.mapInArrow(_in_task, _SCHEMA)
     ordered = suffixes.repartition("core").sortWithinPartitions("core", "right", "left", "doc_id")
-    spans = ordered.mapInArrow(_neighbours, "doc_id long, start long, end long").distinct()
+    compared = saved(ordered.mapInArrow(_neighbours, _SCHEMA), "repeated-passages")
+    settled = compared.where("core IS NULL").select("doc_id", F.col("starts")[0].cast("long").alias("start"), F.col("ends")[0].cast("long").alias("end"))
+    spans = settled.unionByName(_crowded_passages(compared.where("core IS NOT NULL"))).distinct()
     sorted_spans = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(sorted_spans.rowsBetween(Window.unboundedPreceding, -1))
     begins = spans.withColumn("begins", F.when(F.col("start") <= reached, 0).otherwise(1))

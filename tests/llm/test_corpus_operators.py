@@ -153,6 +153,17 @@ def test_repeated_passages_equal_all_windows(spark, docs, nothing):
     assert repeated_passages.repeated_passages(nothing).count() == 0
 
 
+def test_passages_around_a_very_common_line_are_found(spark):
+    # Made-up licence line of 35 words in more documents than are compared in memory; pairs of documents also share the 15 words before it.
+    line = " ".join(f"ed{i}" for i in range(35))
+    rest = ", ".join(f"substr(sha2(string(id), 256), {at}, 8)" for at in range(1, 65, 8))
+    common = spark.range(repeated_passages.BLOCK + 20_000).selectExpr("id AS doc_id", f"concat_ws(' ', '{line}', {rest}, 'a b c d e f g') AS text")
+    pairs = [(10**6 + i, f"{' '.join(f'p{i // 2}w{k}' for k in range(15))} {line} {words(i, 3)}") for i in range(200)]
+    corpus = common.unionByName(spark.createDataFrame(pairs, "doc_id long, text string"))
+    found = {tuple(row) for row in repeated_passages.repeated_passages(corpus).collect()}
+    assert found == {(doc_id, 0, 50, 50) for doc_id, _ in pairs}
+
+
 def test_lattice_sums_all_segmentations_and_rare_words_are_joined(docs, nothing):
     pieces = {"▁": -1.0, "▁a": -2.0, "a": -1.5, "b": -2.5, "ab": -3.0, "▁ab": -4.0}
 
