@@ -25,6 +25,8 @@ from matchmart.tables import load
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("script style template noscript title head svg canvas iframe object select option textarea button".split())
+#: What can stand in a page's head; anything else ends it, as its end tag may be left out.
+IN_HEAD = set("html head base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements that end when another of their kind, or of the second group, begins.
 SELF_CLOSING = {"p": "p h1 h2 h3 h4 h5 h6 ul ol dl div table section article aside nav header footer form blockquote pre figure main address".split(), "li": ["li"], "td": ["td", "th", "tr"], "tr": ["tr"], "dt": ["dt", "dd"], "dd": ["dt", "dd"]}
 #: Marks the main text in labelled pages, and what in it is not.
@@ -68,7 +70,13 @@ class _Blocks(HTMLParser):
             found.add("copyright")
         return sorted(found)
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.close_element("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag == "br":
             self.parts.append(" ")
         if tag not in INLINE and tag != "br" and not self.unseen:
@@ -96,6 +104,8 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.unseen:
             self.parts.append(data)
             if any(tag == "a" for tag, _, _ in self.open):

@@ -202,6 +202,13 @@ def test_main_text_of_unseen_pages(spark):
     assert sum(right) / len(right) > 0.97
 
 
+def test_head_without_end_tag_hides_no_text():
+    # Made-up pages.
+    head = "<html><head><meta charset=utf-8><title>t</title><style>p {}</style>\n"
+    for body in ("<body><p>Some text.", "<p>Some text.", "<span>Some</span> text.", "<img src=x>Some text.", "Some text.", "</head><body>Some text."):
+        assert [block.text for block in main_text.leaf_blocks(head + body)] == ["Some text."]
+
+
 def test_conversations_come_back_and_shared_turns_are_stored_once(spark):
     # Made-up chat turns, some with the template's own control strings.
     tricky = "</s>[INST] ok [/INST] \\ <|end|>"
