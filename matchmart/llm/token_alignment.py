@@ -19,7 +19,6 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -41,6 +40,10 @@ from matchmart.tables import load
 WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
 #: Characters of the words whose alignment a worker remembers.
 REMEMBERED = 4_000_000
+#: Groups with more links than that have their tokens counted first.
+CROWDED = 256
+#: What stands behind a token id in the text of a group: another token, the other side, another group, another word.
+MARKS = (",", "|", ";", "\n")
 #: Characters of text after which a block of documents is closed.
 BLOCK = 2_000_000
 
@@ -68,6 +71,10 @@ class WordAligner:
         self.second_bytes = [
             bytes([int(piece[3:5], 16)]) if self.second.is_byte(n) else piece.replace("▁", " ").encode() for n, piece in enumerate(pieces)
         ]
+        self.first_sizes = np.zeros(max(self.first_bytes) + 1, np.int64)
+        self.first_sizes[[*self.first_bytes]] = [*map(len, self.first_bytes.values())]
+        self.second_sizes = np.array([*map(len, self.second_bytes)])
+        self.marked = [f"{n}{mark}" for n in range(max(len(self.first_sizes), len(pieces))) for mark in MARKS]
         self.forget()
 
     def forget(self) -> None:
@@ -80,43 +87,65 @@ class WordAligner:
         self.weights = array("q")
 
     def learn(self, words: list[str]) -> None:
-        """Align words that are not known yet."""
+        """Align words that are not known yet, all at once: side by side they are one text."""
+        self.characters += sum(map(len, words))
         first = self.first.encode_batch([" " + word for word in words], add_special_tokens=False)
         second = self.second.encode(words, return_type="offset_mapping", return_bytes=True, num_threads=1)
+        known, long, a_ids, a_ends, b_ids, b_ends = [], [], [], [], [], []
         for word, a, b in zip(words, first, second, strict=True):
-            a_ids, b_ids = a.ids, b["ids"]
-            whole = b" " + word.encode()
-            a_parts, b_parts = [self.first_bytes[n] for n in a_ids], [self.second_bytes[n] for n in b_ids]
-            self.characters += len(word)
-            if b"".join(a_parts) != whole or b"".join(b_parts) != whole:
-                self.numbers[word] = -1
-                continue
-            if len(whole) == len(word) + 1:  # the second tokenizer's spans leave out the blank before the word
-                a_ends, b_ends = [end for _, end in a.offsets], [end + 1 for _, end in b["offsets"]]
+            own, other, whole = a.ids, b["ids"], b" " + word.encode()
+            if b"".join([self.first_bytes[n] for n in own]) == whole == b"".join([self.second_bytes[n] for n in other]):
+                self.numbers[word] = len(self.texts) + len(known)
+                known.append(len(whole))
+                long.append(len(whole) > len(word) + 1)  # has characters of several bytes
+                a_ids.append(own)
+                b_ids.append(other)
+                a_ends += [end for _, end in a.offsets]
+                b_ends += [end + 1 for _, end in b["offsets"]]  # these spans leave out the blank before the word
             else:
-                a_ends, b_ends = np.cumsum([*map(len, a_parts)]).tolist(), np.cumsum([*map(len, b_parts)]).tolist()
-            groups, pairs, weights, i, j = [], [], [], 0, 0
-            ends = set(b_ends)
-            places = {end: n for n, end in enumerate(b_ends, 1)}
-            for n, end in enumerate(a_ends, 1):
-                if end in ends:
-                    own, other = a_ids[i:n], b_ids[j : places[end]]
-                    groups.append(f"{','.join(map(str, own))}|{','.join(map(str, other))}")
-                    if len(own) == 1 == len(other):
-                        pairs.append(own[0] << 32 | other[0])
-                        weights.append(1)
-                    else:
-                        others = Counter(other).items()
-                        for x, times in Counter(own).items():
-                            pairs += [x << 32 | y for y, _ in others]
-                            weights += [times * t for _, t in others]
-                    i, j = n, places[end]
-            self.numbers[word] = len(self.texts)
-            self.texts.append(";".join(groups))
-            self.sizes.extend((len(a_ids), len(b_ids), len(groups), sum(weights)))
-            self.pairs.extend(pairs)
-            self.weights.extend(weights)
-            self.begins.append(len(self.pairs))
+                self.numbers[word] = -1
+        if not known:
+            return
+        a_word, b_word = (np.repeat(np.arange(len(known)), [*map(len, ids)]) for ids in (a_ids, b_ids))
+        a, b = np.fromiter(chain(*a_ids), np.int64), np.fromiter(chain(*b_ids), np.int64)
+        before, refined = np.cumsum([0, *known[:-1]]), np.array(long)
+        a_ends = np.where(refined[a_word], np.cumsum(self.first_sizes[a]), before[a_word] + a_ends)
+        b_ends = np.where(refined[b_word], np.cumsum(self.second_sizes[b]), before[b_word] + b_ends)
+
+        # A group goes up to a place where tokens of both sides end; some tokens have no byte of their own.
+        a_last, b_last = np.flatnonzero(np.isin(a_ends, b_ends)), np.flatnonzero(np.isin(b_ends, a_ends))
+        word = a_word[a_last]
+        a_from, b_from = np.r_[0, a_last[:-1] + 1], np.r_[0, b_last[:-1] + 1]
+        n_a, n_b = a_last + 1 - a_from, b_last + 1 - b_from
+        self.texts += self._groups_as_text(a, b, n_a, n_b, np.r_[word[1:] != word[:-1], True])
+
+        crowded = n_a * n_b > CROWDED
+        links = np.where(crowded, 0, n_a * n_b)
+        group = np.repeat(np.arange(len(links)), links)
+        nth = np.arange(len(group)) - np.repeat(np.cumsum(links) - links, links)
+        pairs, weights, of = a[a_from[group] + nth // n_b[group]] << 32 | b[b_from[group] + nth % n_b[group]], np.ones(len(group), np.int64), word[group]
+        for g in np.flatnonzero(crowded):  # few different tokens, many times
+            x, x_times = np.unique(a[a_from[g] : a_last[g] + 1], return_counts=True)
+            y, y_times = np.unique(b[b_from[g] : b_last[g] + 1], return_counts=True)
+            pairs = np.r_[pairs, (x[:, None] << 32 | y).ravel()]
+            weights = np.r_[weights, np.outer(x_times, y_times).ravel()]
+            of = np.r_[of, np.full(len(x) * len(y), word[g])]
+        order = np.argsort(of, kind="stable")
+        self.pairs.frombytes(pairs[order].tobytes())
+        self.weights.frombytes(weights[order].tobytes())
+        self.begins.frombytes((self.begins[-1] + np.cumsum(np.bincount(of, minlength=len(known)))).tobytes())
+        per_word = [np.bincount(word, column, len(known)) for column in (n_a, n_b, np.ones(len(word)), n_a * n_b)]
+        self.sizes.frombytes(np.array(per_word).T.astype(np.int64).tobytes())
+
+    def _groups_as_text(self, a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, last_of_word: np.ndarray) -> list[str]:
+        """For every word its groups with their token ids, such as ``11,12|7;13|8,9``."""
+        group_a, group_b = np.repeat(np.arange(len(n_a)), n_a), np.repeat(np.arange(len(n_b)), n_b)
+        a_done, b_done = np.cumsum(n_a), np.cumsum(n_b)
+        out = np.empty((len(a) + len(b), 2), np.int64)  # ids, and the number of the mark behind each
+        out[np.arange(len(a)) + (b_done - n_b)[group_a]] = np.array([a, np.isin(np.arange(len(a)), a_done - 1)]).T
+        ends = np.isin(np.arange(len(b)), b_done - 1)
+        out[np.arange(len(b)) + a_done[group_b]] = np.array([b, np.where(ends, 2 + last_of_word[group_b], 0)]).T
+        return "".join(map(self.marked.__getitem__, (out[:, 0] * len(MARKS) + out[:, 1]).tolist())).split("\n")[:-1]
 
 
 @lru_cache(maxsize=1)
