@@ -11,8 +11,9 @@ partitions; on other storage only the date column is read by the subquery.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,6 +28,17 @@ def latest_snapshot(df: DataFrame, date_col: str = "source_date") -> DataFrame:
     return df.where(F.col(date_col) == newest)
 
 
+def newest_partition_day(spark: SparkSession, table: str, date_col: str = "source_date") -> date | None:
+    """Newest day of a partitioned table that has rows, from its list of partitions.
+
+    Only partitions of the newest day, and of days after it that are empty, are opened.
+    """
+    folders = [row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    days = {date.fromisoformat(part.removeprefix(f"{date_col}=")) for folder in folders for part in folder.split("/") if part.startswith(f"{date_col}=")}
+    rows = spark.table(table)
+    return next((day for day in sorted(days, reverse=True) if not rows.where(F.col(date_col) == F.lit(day)).isEmpty()), None)
+
+
 def latest_snapshot_per(df: DataFrame, keys: Sequence[str], date_col: str = "source_date", few_groups: bool = False) -> DataFrame:
     """Rows whose date is the greatest date among rows with the same ``keys``.
 

@@ -127,7 +127,7 @@ def restage_audit(
     stored_fixtures = staging.typed_fixtures(fixture_snapshots.select("source_date", fixture.alias("item")))
     fixtures = staging.typed_fixtures(staging.fixture_items(staging.chosen_documents(raw, FIXTURES_SOURCE)))
 
-    stats = staging.gameweek_stats_rows(staging.chosen_documents(raw, LIVE_SOURCE)).drop("response_id")
+    stats = staging.gameweek_stats_rows(staging.live_elements(staging.chosen_documents(raw, LIVE_SOURCE))).drop("response_id")
     stored_stats = player_gameweek_stats.withColumns({name: parse_fraction(F.col(name)) for name in LIVE_FRACTION_FIELDS})
 
     sections = {"elements": player_snapshots, "teams": team_snapshots, "events": gameweek_snapshots}

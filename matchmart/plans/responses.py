@@ -154,10 +154,10 @@ def malformed_bodies(raw: DataFrame) -> DataFrame:
 
 
 def _object_documents(raw: DataFrame, source_name: str) -> DataFrame:
-    """Accepted documents of one feed whose body is one JSON object, once per response id."""
+    """Accepted documents of one feed whose body is one JSON object; a response delivered several times comes several times."""
     docs = accepted(raw).where((F.col("source_name") == source_name) & is_complete_json(F.col("body")))
     docs = docs.where(F.col("body").rlike(r"^[ \t\r\n]*\{"))
-    return docs.dropDuplicates(["response_id"]).withColumn("__doc", F.try_parse_json("body"))
+    return docs.withColumn("__doc", F.try_parse_json("body"))
 
 
 def section_select(raw: DataFrame, allowed: tuple[str, ...] = BOOTSTRAP_SECTIONS) -> DataFrame:
@@ -176,7 +176,7 @@ def section_select(raw: DataFrame, allowed: tuple[str, ...] = BOOTSTRAP_SECTIONS
         F.col("section").isin(*allowed).alias("kept"),
         F.when(as_array.isNotNull(), "list").when(as_map.isNotNull(), "object").otherwise("scalar").alias("kind"),
         F.when(as_array.isNotNull(), F.size(as_array)).when(as_map.isNotNull(), F.size(as_map)).otherwise(1).cast("bigint").alias("items"),
-    )
+    ).dropDuplicates(["response_id", "section"])
 
 
 def _keys(variant: Column) -> Column:
@@ -203,7 +203,7 @@ def column_contract(raw: DataFrame) -> DataFrame:
         "response_id",
         event_id_param(docs).alias("event_id"),
         F.explode(missing_contract_columns(docs)).alias("missing_column"),
-    )
+    ).dropDuplicates(["response_id", "missing_column"])
 
 
 # --------------------------------------------------------------------------

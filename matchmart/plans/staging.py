@@ -13,10 +13,9 @@ For every feed the job
    ``source_date`` partitions, replacing only the partitions its documents
    name -- a document that yields no rows still empties its partition.
 
-The choice in step 2 is one aggregation: bodies of losing captures are
-dropped map-side by the partial aggregate, so at most one body per request
-day and map task crosses the shuffle.  Flattening is narrow (generators
-over the parsed document), so one job handles any number of days.
+The choice in step 2 is one aggregation without bodies; the chosen bodies are
+then fetched by file and position.  Flattening is narrow (generators over the
+parsed document), so one job handles any number of days.
 
 Staged layout (``root`` is the staging folder)::
 
@@ -31,9 +30,10 @@ Staged layout (``root`` is the staging folder)::
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.functions import (
@@ -57,6 +57,7 @@ from matchmart.schemas import (
     LIVE_SOURCE,
     LIVE_STATS_FIELDS,
 )
+from matchmart.session import new_run_dir, saved
 from matchmart.sources import staging_io
 from matchmart.tables import load
 
@@ -112,21 +113,33 @@ def _opens(opener: str) -> Column:
     return F.col("body").rlike(f"^[ \\t\\r\\n]*\\{opener}")
 
 
-def _usable(raw: DataFrame, source_name: str | None) -> Column:
-    """Captures staging can use: of ``source_name`` (``None``: any feed), accepted, one JSON value of the feed's shape."""
-    if source_name is None:
-        feed = F.col("source_name").isin(*FEED_SHAPES)
-        shape = None
-        for name, opener in FEED_SHAPES.items():
-            test = F.col("source_name") == name
-            shape = F.when(test, _opens(opener)) if shape is None else shape.when(test, _opens(opener))
-    else:
-        feed = F.col("source_name") == source_name
-        shape = _opens(FEED_SHAPES[source_name])
-    body_ok = shape & is_complete_json(F.col("body"))
-    return feed & reject_reason(F.col("response_code"), F.col("response_headers")).isNull() & F.coalesce(
-        body_ok, F.lit(False)
-    )
+def _accepted(source_name: str | None) -> Column:
+    """Captures of ``source_name`` (``None``: any feed) that pass the response checks."""
+    feed = F.col("source_name").isin(*FEED_SHAPES) if source_name is None else F.col("source_name") == source_name
+    return feed & reject_reason(F.col("response_code"), F.col("response_headers")).isNull()
+
+
+def _usable(source_name: str | None) -> Column:
+    """Accepted captures whose body is one JSON value of the feed's shape.
+
+    A bootstrap document that names a key twice cannot be split into sections,
+    so it is not usable either and is reported as such.
+    """
+    names = FEED_SHAPES if source_name is None else [source_name]
+    shape = F.lit(False)
+    for name in names:
+        shape = F.when(F.col("source_name") == name, _opens(FEED_SHAPES[name])).otherwise(shape)
+    one_name_each = (F.col("source_name") != BOOTSTRAP_SOURCE) | F.try_parse_json("body").isNotNull()
+    return _accepted(source_name) & F.coalesce(shape & is_complete_json(F.col("body")) & one_name_each, F.lit(False))
+
+
+def _with_places(raw: DataFrame) -> DataFrame:
+    """``raw`` with the file and the position of every row.  Rows that no file holds are stored first."""
+    place = [F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row")]
+    try:
+        return raw.select("*", *place)
+    except AnalysisException:
+        return saved(raw, "responses").select("*", *place)
 
 
 def chosen_documents(raw: DataFrame, source_name: str | None) -> DataFrame:
@@ -135,35 +148,38 @@ def chosen_documents(raw: DataFrame, source_name: str | None) -> DataFrame:
     Columns: source_name, source_parameters (canonical JSON), source_date,
     response_id, source_datetime, source_url, body.
 
-    Captures are compared without their bodies; only the chosen ones' bodies
-    are shuffled, to join them and to spread them over tasks by their size.
+    Captures are compared without their bodies.  The bodies of the chosen ones
+    are then fetched by file and position from the accepted captures of the feed:
+    they are dealt out to tasks once and never sorted, and of a response that was
+    delivered several times one copy is fetched.
     """
-    usable = raw.where(_usable(raw, source_name)).select(
+    placed = _with_places(raw)
+    usable = placed.where(_usable(source_name)).select(
         "source_name",
         canonical_json(F.col("source_parameters")).alias("source_parameters"),
         capture_date(F.col("source_datetime")).alias("source_date"),
         "response_id",
         "source_datetime",
         "source_url",
+        "__file",
+        "__row",
     )
     chosen = newest_per_group(
         usable,
         ["source_name", "source_parameters", "source_date"],
         ["source_datetime", "response_id"],
-        keep=["response_id", "source_datetime", "source_url"],
+        keep=["response_id", "source_datetime", "source_url", "__file", "__row"],
     )
-    # A redelivered response is in the table several times, with equal bodies.
-    copies = Window.partitionBy("response_id").orderBy("response_id")
-    bodies = raw.select("response_id", "body").join(chosen, "response_id")
-    bodies = bodies.withColumn("__copy", F.row_number().over(copies)).where("__copy = 1")
-    return bodies.select(*chosen.columns, "body").hint("rebalance")
+    bodies = placed.where(_accepted(source_name)).select("__file", "__row", "body")
+    fetched = bodies.join(chosen.hint("shuffle_hash"), ["__file", "__row"])
+    return fetched.select(*[c for c in chosen.columns if not c.startswith("__")], "body")
 
 
 def rejected_documents(raw: DataFrame, source_name: str) -> DataFrame:
     """Captures of a feed that staging skips, with the reason."""
     reason = reject_reason(F.col("response_code"), F.col("response_headers"))
     return (
-        raw.where((F.col("source_name") == source_name) & ~_usable(raw, source_name))
+        raw.where((F.col("source_name") == source_name) & ~_usable(source_name))
         .select(
             "response_id",
             F.coalesce(reason, F.lit("unusable body")).alias("reason"),
@@ -176,11 +192,8 @@ def rejected_documents(raw: DataFrame, source_name: str) -> DataFrame:
 
 def unparseable_documents(raw: DataFrame, source_name: str) -> DataFrame:
     """Captures of a feed that pass the response checks but whose body staging cannot use."""
-    accepted = (F.col("source_name") == source_name) & reject_reason(
-        F.col("response_code"), F.col("response_headers")
-    ).isNull()
     return (
-        raw.where(accepted & ~_usable(raw, source_name))
+        raw.where(_accepted(source_name) & ~_usable(source_name))
         .select("response_id", "source_name", capture_date(F.col("source_datetime")).alias("source_date"))
         .distinct()
     )
@@ -260,8 +273,11 @@ def _live_value(text: Column, name: str) -> Column:
     return _whole(text)
 
 
-def _live_elements(docs: DataFrame) -> DataFrame:
-    """One row per element of a live document, with the gameweek from the parameters."""
+def live_elements(docs: DataFrame) -> DataFrame:
+    """One row per element of a live document, with the gameweek from the parameters.
+
+    Both live tables come from these rows; a job that writes both stores them first, so each body is parsed once.
+    """
     rows = docs.select(
         _event_id(docs).alias("event_id"),
         "source_date",
@@ -271,9 +287,8 @@ def _live_elements(docs: DataFrame) -> DataFrame:
     return rows.where(F.col("event_id").isNotNull())
 
 
-def gameweek_stats_rows(docs: DataFrame) -> DataFrame:
-    """One row per listed player of a live document: event_id, source_date, response_id, id, 24 fields."""
-    elements = _live_elements(docs)
+def gameweek_stats_rows(elements: DataFrame) -> DataFrame:
+    """One row per listed player of the live documents: event_id, source_date, response_id, id, 24 fields."""
     return elements.select(
         "event_id",
         "source_date",
@@ -283,9 +298,9 @@ def gameweek_stats_rows(docs: DataFrame) -> DataFrame:
     )
 
 
-def gameweek_explain_rows(docs: DataFrame) -> DataFrame:
+def gameweek_explain_rows(elements: DataFrame) -> DataFrame:
     """Scoring items per player and fixture; players or fixtures without items give null-padded rows."""
-    elements = _live_elements(docs).select(
+    elements = elements.select(
         "event_id",
         "source_date",
         "response_id",
@@ -396,23 +411,23 @@ def write_fixtures(spark: SparkSession, docs: DataFrame, items: DataFrame, layou
         _clear_unwritten(spark, layout.fixtures, docs, items, ["source_date"], "text")
 
 
-def write_gameweek(
-    spark: SparkSession, docs: DataFrame, stats: DataFrame, explain: DataFrame, layout: StagingLayout
-) -> None:
-    """Both live tables as headed CSV under ``event_id=N/source_date=D``, from the same documents."""
-    partition_cols = ["event_id", "source_date"]
-    existed = staging_io.path_exists(spark, layout.event_stats) or staging_io.path_exists(spark, layout.event_explain)
-    staging_io.write_csv(stats, layout.event_stats, list(EVENT_STATS_COLUMNS), partition_cols)
-    staging_io.write_csv(explain, layout.event_explain, list(EVENT_EXPLAIN_COLUMNS), partition_cols)
-    if not existed:
-        return
-    expected = _live_elements_partitions(docs)
-    _clear_unwritten(spark, layout.event_stats, expected, stats, partition_cols, "csv")
-    _clear_unwritten(spark, layout.event_explain, expected, explain, partition_cols, "csv")
+def write_event_stats(spark: SparkSession, docs: DataFrame, stats: DataFrame, layout: StagingLayout) -> None:
+    """Live stats as headed CSV under ``event_id=N/source_date=D``."""
+    _write_live(spark, docs, stats, layout.event_stats, EVENT_STATS_COLUMNS)
 
 
-def _live_elements_partitions(docs: DataFrame) -> DataFrame:
-    return docs.select(_event_id(docs).alias("event_id"), "source_date").where(F.col("event_id").isNotNull())
+def write_event_explain(spark: SparkSession, docs: DataFrame, explain: DataFrame, layout: StagingLayout) -> None:
+    """Live scoring items as headed CSV under ``event_id=N/source_date=D``."""
+    _write_live(spark, docs, explain, layout.event_explain, EVENT_EXPLAIN_COLUMNS)
+
+
+def _write_live(spark: SparkSession, docs: DataFrame, rows: DataFrame, path: str, columns: tuple[str, ...]) -> None:
+    partition_cols = ["event_id", "source_date"]
+    existed = staging_io.path_exists(spark, path)
+    staging_io.write_csv(rows, path, list(columns), partition_cols)
+    if existed:
+        named = docs.select(_event_id(docs).alias("event_id"), "source_date").where(F.col("event_id").isNotNull())
+        _clear_unwritten(spark, path, named, rows, partition_cols, "csv")
 
 
 def write_total_players(spark: SparkSession, docs: DataFrame, rows: DataFrame, layout: StagingLayout) -> None:
@@ -457,62 +472,29 @@ def read_total_players(spark: SparkSession, layout: StagingLayout) -> DataFrame:
 # Lineage
 
 
-def manifest_rows(
-    bootstrap_docs: DataFrame,
-    bootstrap: DataFrame,
-    fixture_docs: DataFrame,
-    fixtures: DataFrame,
-    live_docs: DataFrame,
-    stats: DataFrame,
-    explain: DataFrame,
-) -> DataFrame:
-    """One row per staged partition: the documents that fed it and its staged row count."""
-    section_parts = bootstrap_docs.select(
-        F.explode(F.map_keys(F.try_variant_get(F.try_parse_json("body"), "$", "map<string,variant>"))).alias(
-            "staged_table"
-        ),
-        "source_date",
-        F.lit(None).cast("bigint").alias("event_id"),
-        "response_id",
-        "source_url",
-        "source_datetime",
-    ).where(F.col("staged_table").isin(*BOOTSTRAP_TABLES))
-    fixture_parts = fixture_docs.select(
-        F.lit("fixtures").alias("staged_table"),
-        "source_date",
-        F.lit(None).cast("bigint").alias("event_id"),
-        "response_id",
-        "source_url",
-        "source_datetime",
-    )
-    live = live_docs.select(
-        _event_id(live_docs).alias("event_id"), "source_date", "response_id", "source_url", "source_datetime"
-    ).where(F.col("event_id").isNotNull())
-    live_parts = live.select(
-        F.explode(F.array(F.lit("event_stats"), F.lit("event_explain"))).alias("staged_table"),
-        "source_date",
-        "event_id",
-        "response_id",
-        "source_url",
-        "source_datetime",
-    )
-    parts = section_parts.unionByName(fixture_parts).unionByName(live_parts)
-    keys = ["staged_table", "source_date", "event_id"]
-    fed = parts.groupBy(*keys).agg(
+_PARTITION = ("staged_table", "source_date", "event_id")
+
+_MANIFEST_SCHEMA = (
+    "response_ids array<bigint>, source_url string, source_datetime timestamp_ntz, row_count bigint, "
+    "staged_table string, source_date date, event_id bigint"
+)
+
+
+def _lineage(docs: DataFrame, tables: Column, event_id: Column, staged: DataFrame) -> DataFrame:
+    """One row per staged partition: the documents that fed it and its number of staged rows.
+
+    ``tables`` lists the staged tables that a document feeds; ``staged`` has a
+    row for every staged one, with the columns of ``_PARTITION``.
+    """
+    fed = docs.select(F.explode(tables).alias("staged_table"), "source_date", event_id.alias("event_id"), "response_id", "source_url", "source_datetime")
+    fed = fed.groupBy(*_PARTITION).agg(
         F.sort_array(F.collect_set("response_id")).alias("response_ids"),
         F.max_by(F.struct("source_url", "source_datetime"), F.struct("source_datetime", "response_id")).alias("__newest"),
     )
-    counts = (
-        bootstrap.select(F.col("section").alias("staged_table"), "source_date", F.lit(None).cast("bigint").alias("event_id"))
-        .unionByName(fixtures.select(F.lit("fixtures").alias("staged_table"), "source_date", F.lit(None).cast("bigint").alias("event_id")))
-        .unionByName(stats.select(F.lit("event_stats").alias("staged_table"), "source_date", "event_id"))
-        .unionByName(explain.select(F.lit("event_explain").alias("staged_table"), "source_date", "event_id"))
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("row_count"))
-    )
-    joined = fed.join(counts, [fed[k].eqNullSafe(counts[k]) for k in keys], "left")
+    counts = staged.groupBy(*_PARTITION).agg(F.count(F.lit(1)).alias("row_count"))
+    joined = fed.join(counts, [fed[k].eqNullSafe(counts[k]) for k in _PARTITION], "left")
     return joined.select(
-        *[fed[k] for k in keys],
+        *[fed[k] for k in _PARTITION],
         "response_ids",
         F.col("__newest.source_url").alias("source_url"),
         F.col("__newest.source_datetime").alias("source_datetime"),
@@ -520,6 +502,12 @@ def manifest_rows(
     )
 
 
+def write_manifest(rows: DataFrame, layout: StagingLayout) -> None:
+    """Replace the manifest rows of the partitions in ``rows``; every other row stays as it is."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*_PARTITION).parquet(layout.manifest)
+
+
 def _event_id(docs: DataFrame) -> Column:
     params = F.try_parse_json(F.col("source_parameters"))
     return json_whole_number(F.when(F.schema_of_variant(params).startswith("OBJECT"), params), "$.event_id")
@@ -535,44 +523,54 @@ class StagingResult:
     rejected: DataFrame
 
 
+def stage_feed(spark: SparkSession, docs: DataFrame, source_name: str, layout: StagingLayout) -> DataFrame:
+    """Write the staged tables of one feed and return their manifest rows.
+
+    ``docs`` are chosen documents of the feed; they are used several times and
+    must be stored.
+    """
+    no_event = F.lit(None).cast("bigint")
+    # Only the days written are counted: a short list, and a partition column of every staged table.
+    written = F.col("source_date").isin([row[0] for row in docs.select("source_date").distinct().collect()])
+    if source_name == BOOTSTRAP_SOURCE:
+        write_bootstrap(spark, docs, bootstrap_items(docs), layout)
+        write_total_players(spark, docs, total_players_rows(docs), layout)
+        tables = F.array_intersect(F.json_object_keys("body"), F.array(*map(F.lit, BOOTSTRAP_TABLES)))
+        staged = read_bootstrap(spark, layout).where(written).select(F.col("section").alias("staged_table"), "source_date", no_event.alias("event_id"))
+        return _lineage(docs, tables, no_event, staged)
+    if source_name == FIXTURES_SOURCE:
+        write_fixtures(spark, docs, fixture_items(docs), layout)
+        items = spark.read.schema("item string, source_date date").text(layout.fixtures).where(written)
+        staged = items.select(F.lit("fixtures").alias("staged_table"), "source_date", no_event.alias("event_id"))
+        return _lineage(docs, F.array(F.lit("fixtures")), no_event, staged)
+    elements = saved(live_elements(docs), "live-elements")
+    write_event_stats(spark, docs, gameweek_stats_rows(elements), layout)
+    write_event_explain(spark, docs, gameweek_explain_rows(elements), layout)
+    live = docs.withColumn("event_id", _event_id(docs)).where("event_id IS NOT NULL")
+    staged = [
+        read(spark, layout).where(written).select(F.lit(name).alias("staged_table"), "source_date", "event_id")
+        for name, read in (("event_stats", read_event_stats), ("event_explain", read_event_explain))
+    ]
+    return _lineage(live, F.array(F.lit("event_stats"), F.lit("event_explain")), F.col("event_id"), staged[0].union(staged[1]))
+
+
 def stage_all(spark: SparkSession, raw: DataFrame, root: str) -> StagingResult:
     """Stage every feed of ``raw`` under ``root`` and write the manifest last.
 
     The chosen documents of all feeds come from one pass over the landing
-    table; they are used by several outputs, so they are written once under
-    the staging root (by feed) and read back, which also cuts the lineage
-    before the writes.
+    table.  They are used by several outputs, so they are stored once for this
+    run, by feed, which also cuts the lineage before the writes.
     """
     layout = StagingLayout(root)
-    path = f"{layout.root.rstrip('/')}/_documents"
-    chosen_documents(raw, None).write.mode("overwrite").partitionBy("source_name").parquet(path)
-    chosen = spark.read.parquet(path)
-    docs = {name: chosen.where(F.col("source_name") == name) for name in FEED_SHAPES}
-    bootstrap = bootstrap_items(docs[BOOTSTRAP_SOURCE])
-    fixtures = fixture_items(docs[FIXTURES_SOURCE])
-    stats = gameweek_stats_rows(docs[LIVE_SOURCE])
-    explain = gameweek_explain_rows(docs[LIVE_SOURCE])
-    write_bootstrap(spark, docs[BOOTSTRAP_SOURCE], bootstrap, layout)
-    write_fixtures(spark, docs[FIXTURES_SOURCE], fixtures, layout)
-    write_gameweek(spark, docs[LIVE_SOURCE], stats, explain, layout)
-    write_total_players(spark, docs[BOOTSTRAP_SOURCE], total_players_rows(docs[BOOTSTRAP_SOURCE]), layout)
-    # Only the days written are counted: a short list, and a partition column of every staged table.
-    written = F.col("source_date").isin([row[0] for row in chosen.select("source_date").distinct().collect()])
-    manifest = manifest_rows(
-        docs[BOOTSTRAP_SOURCE],
-        read_bootstrap(spark, layout).where(written),
-        docs[FIXTURES_SOURCE],
-        spark.read.schema("item string, source_date date").text(layout.fixtures).where(written),
-        docs[LIVE_SOURCE],
-        read_event_stats(spark, layout).where(written),
-        read_event_explain(spark, layout).where(written),
-    )
-    # Other days' rows stay as they are.
-    manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_date").parquet(layout.manifest)
-    rejected = None
-    for source_name in FEED_SHAPES:
-        part = unparseable_documents(raw, source_name)
-        rejected = part if rejected is None else rejected.unionByName(part)
+    path = new_run_dir(spark, "chosen-documents")
+    documents = chosen_documents(raw, None)
+    documents.write.partitionBy("source_name").parquet(path)
+    chosen = spark.read.schema(documents.schema).parquet(path)
+    arrived = [row[0] for row in chosen.select("source_name").distinct().collect()]
+    manifest = [stage_feed(spark, chosen.where(F.col("source_name") == name), name, layout) for name in arrived]
+    if manifest:
+        write_manifest(reduce(DataFrame.unionByName, manifest), layout)
+    rejected = reduce(DataFrame.unionByName, [unparseable_documents(raw, name) for name in FEED_SHAPES])
     return StagingResult(layout, rejected)
 
 
@@ -580,7 +578,7 @@ MANIFEST_COLUMNS = ("staged_table", "source_date", "event_id", "response_ids", "
 
 
 def read_manifest(spark: SparkSession, layout: StagingLayout) -> DataFrame:
-    return spark.read.parquet(layout.manifest).select(*MANIFEST_COLUMNS)
+    return spark.read.schema(_MANIFEST_SCHEMA).parquet(layout.manifest).select(*MANIFEST_COLUMNS)
 
 
 # --------------------------------------------------------------------------
@@ -593,22 +591,17 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fresh_layout(spark: SparkSession, name: str) -> StagingLayout:
-    from matchmart.session import new_run_dir
-
     return StagingLayout(new_run_dir(spark, name))
 
 
 def _chosen(spark: SparkSession, tables_dir: str, source_name: str) -> DataFrame:
-    # Each staging job reads its documents several times (rows, partitions
-    # named, partitions written); they are kept after the first pass.
-    return chosen_documents(_raw(spark, tables_dir), source_name).persist(StorageLevel.MEMORY_AND_DISK)
+    return chosen_documents(_raw(spark, tables_dir), source_name)
 
 
 def stage_bootstrap_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = _fresh_layout(spark, "stage_bootstrap")
     docs = _chosen(spark, tables_dir, BOOTSTRAP_SOURCE)
     write_bootstrap(spark, docs, bootstrap_items(docs), layout)
-    docs.unpersist()
     return read_bootstrap(spark, layout)
 
 
@@ -616,31 +609,27 @@ def stage_fixtures_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
     layout = _fresh_layout(spark, "stage_fixtures")
     docs = _chosen(spark, tables_dir, FIXTURES_SOURCE)
     write_fixtures(spark, docs, fixture_items(docs), layout)
-    docs.unpersist()
     return read_fixtures(spark, layout)
 
 
-def _stage_gameweek(spark: SparkSession, tables_dir: str) -> StagingLayout:
+def stage_gameweek_stats_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = _fresh_layout(spark, "stage_gameweek")
     docs = _chosen(spark, tables_dir, LIVE_SOURCE)
-    write_gameweek(spark, docs, gameweek_stats_rows(docs), gameweek_explain_rows(docs), layout)
-    docs.unpersist()
-    return layout
-
-
-def stage_gameweek_stats_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_event_stats(spark, _stage_gameweek(spark, tables_dir))
+    write_event_stats(spark, docs, gameweek_stats_rows(live_elements(docs)), layout)
+    return read_event_stats(spark, layout)
 
 
 def stage_gameweek_explain_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_event_explain(spark, _stage_gameweek(spark, tables_dir))
+    layout = _fresh_layout(spark, "stage_gameweek")
+    docs = _chosen(spark, tables_dir, LIVE_SOURCE)
+    write_event_explain(spark, docs, gameweek_explain_rows(live_elements(docs)), layout)
+    return read_event_explain(spark, layout)
 
 
 def stage_total_players_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = _fresh_layout(spark, "stage_total_players")
     docs = _chosen(spark, tables_dir, BOOTSTRAP_SOURCE)
     write_total_players(spark, docs, total_players_rows(docs), layout)
-    docs.unpersist()
     return read_total_players(spark, layout)
 
 

@@ -52,11 +52,18 @@ def publish_view(spark: SparkSession, name: str, sql: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} AS {sql}")
 
 
+#: Folders that this process built for each table, oldest first.
+_builds: dict[str, list[str]] = {}
+
+
 def replace_table(df: DataFrame, name: str, root: str) -> str:
     """Store ``df`` as the table ``name``, replacing any earlier build as a whole.
 
     The rows are written to a new folder under ``root``; only then is the
     name created or pointed at that folder.  Returns the folder.
+
+    The build before it stays, for readers that have begun.  Older ones are
+    removed if this process made them; those of earlier runs are left alone.
     """
     spark = df.sparkSession
     location = f"{root.rstrip('/')}/build={uuid.uuid4().hex}"
@@ -66,4 +73,9 @@ def replace_table(df: DataFrame, name: str, root: str) -> str:
         spark.catalog.refreshTable(name)
     else:
         spark.sql(f"CREATE TABLE {quote(name)} USING parquet LOCATION '{location}'")
+    builds = _builds.setdefault(name, [])
+    builds.append(location)
+    while len(builds) > 2:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(builds.pop(0))
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
     return location

@@ -54,9 +54,9 @@ def replay_transport() -> Transport:
 
     def get(request: dict) -> tuple:
         if request.get("replay_code") is None and request.get("replay_body") is None:
-            return None, {}, None, "no captured response for this request"
+            return None, None, None, "no captured response for this request"
         headers = request.get("replay_headers")
-        headers = dict(headers) if headers is not None else {}
+        headers = None if headers is None else dict(headers)
         return request["replay_code"], headers, request.get("replay_body"), None
 
     return get

@@ -422,6 +422,7 @@ def test_incremental_staging_equals_batch_staging_for_every_table(spark):
     assert same(staging.read_event_stats)
     assert same(staging.read_event_explain)
     assert same(staging.read_total_players)
+    assert same(staging.read_manifest)
 
 
 def test_a_new_document_reaches_the_dimensions_and_the_fact(spark, scratch):
