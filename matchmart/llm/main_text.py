@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Container
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -43,9 +44,20 @@ class Block:
 
 
 class _Blocks(HTMLParser):
-    def __init__(self) -> None:
+    """Collects leaf blocks.  What is open is counted, so that deep nesting costs no search.
+
+    ``known`` limits the descriptions of surrounding elements to those a model
+    knows; other ones would not change its labels.
+    """
+
+    def __init__(self, known: Container[str] | None = None) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...], bool | None]] = []
+        self.known = known
+        self.open: list[tuple[str, list[str], bool | None]] = []
+        self.tags: Counter[str] = Counter()
+        self.around: Counter[str] = Counter()  # descriptions of the open elements
+        self.structure = [""]  # open elements that are not inline
+        self.marks = [False]
         self.unseen = 0
         self.parts: list[str] = []
         self.linked = 0
@@ -54,14 +66,11 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            marks = [main for _, _, main in self.open if main is not None]
-            self.blocks.append(Block(text, self.describe(text), bool(marks and marks[-1])))
+            self.blocks.append(Block(text, self.describe(text), self.marks[-1]))
         self.parts, self.linked = [], 0
 
     def describe(self, text: str) -> list[str]:
-        around = [(tag, words) for tag, words, _ in self.open if tag not in INLINE]
-        found = {f"in {tag}" for tag, _ in around} | {f"word {word}" for _, words in around for word in words}
-        found.add(f"tag {around[-1][0] if around else ''}")
+        found = {*self.around, f"tag {self.structure[-1]}"}
         found.add(f"length {min(len(text).bit_length(), 9)}")
         found.add(f"links {min(4 * self.linked // len(text), 3)}")
         if text[-1] in ".!?:\"'”»…":
@@ -70,6 +79,37 @@ class _Blocks(HTMLParser):
             found.add("copyright")
         return sorted(found)
 
+    def open_element(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+        names = {name for name, _ in attrs}
+        mark = True if MAIN in names else False if OTHER in names else None
+        about = []
+        if tag not in INLINE:
+            about = [name for name in (f"in {tag}", *(f"word {word}" for word in re.findall("[a-z]+", named.lower()))) if self.known is None or name in self.known]
+            self.structure.append(tag)
+        if mark is not None:
+            self.marks.append(mark)
+        self.around.update(about)
+        self.tags[tag] += 1
+        self.unseen += tag in UNSEEN
+        self.open.append((tag, about, mark))
+
+    def close_element(self, tag: str) -> None:
+        """Close the innermost open element of that kind and all within it."""
+        closed = None
+        while closed != tag:
+            closed, about, mark = self.open.pop()
+            for name in about:
+                self.around[name] -= 1
+                if not self.around[name]:
+                    del self.around[name]
+            if closed not in INLINE:
+                self.structure.pop()
+            if mark is not None:
+                self.marks.pop()
+            self.tags[closed] -= 1
+            self.unseen -= closed in UNSEEN
+
     def end_head(self) -> None:
         if self.open and self.open[-1][0] == "head":
             self.close_element("head")
@@ -83,38 +123,35 @@ class _Blocks(HTMLParser):
             self.end_block()
         if tag in VOID:
             return
-        while self.open and tag in SELF_CLOSING.get(next((t for t, _, _ in reversed(self.open) if t not in INLINE), ""), ()):
-            self.close_element(next(t for t, _, _ in reversed(self.open) if t not in INLINE))
-        named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        names = {name for name, _ in attrs}
-        self.open.append((tag, tuple(re.findall("[a-z]+", named.lower())), True if MAIN in names else False if OTHER in names else None))
-        self.unseen += tag in UNSEEN
+        while tag in SELF_CLOSING.get(self.structure[-1], ()):
+            self.close_element(self.structure[-1])
+        self.open_element(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if any(tag == open_tag for open_tag, _, _ in self.open):
+        if self.tags[tag]:
             if tag not in INLINE and not self.unseen:
                 self.end_block()
             self.close_element(tag)
 
-    def close_element(self, tag: str) -> None:
-        while self.open:
-            closed = self.open.pop()[0]
-            self.unseen -= closed in UNSEEN
-            if closed == tag:
-                return
-
     def handle_data(self, data: str) -> None:
         if data.strip():
             self.end_head()
         if not self.unseen:
             self.parts.append(data)
-            if any(tag == "a" for tag, _, _ in self.open):
+            if self.tags["a"]:
                 self.linked += len(data.strip())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Markup such as ``<![foo[`` that has no meaning is a comment up to the next ``>``, as browsers read it."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
 
-def leaf_blocks(html: str) -> list[Block]:
+def leaf_blocks(html: str, known: Container[str] | None = None) -> list[Block]:
     """The text blocks of a page in page order, without scripts, styles and form controls."""
-    parser = _Blocks()
+    parser = _Blocks(known)
     parser.feed(html)
     parser.close()
     parser.end_block()
@@ -226,7 +263,7 @@ def main_text(pages: DataFrame, model: ChainField | None = None) -> DataFrame:
     def extract(page_id: list, url: list, html: list) -> dict:
         texts = []
         for page in html:
-            blocks = leaf_blocks(page or "")
+            blocks = leaf_blocks(page or "", model.weights)
             texts.append("\n\n".join(block.text for block, main in zip(blocks, model.decode(blocks), strict=True) if main))
         return {"page_id": page_id, "url": url, "text": texts, "n_chars": [len(text) for text in texts]}
 
