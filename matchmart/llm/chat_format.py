@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchmart.llm.packing import byte_bpe
+from matchmart.llm.packing import byte_bpe, token_ids
 from matchmart.session import saved
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
@@ -65,7 +65,7 @@ def encoded_conversations(turns: DataFrame, tokenizer_dir: str | None = None) ->
                     digest = hashlib.blake2b(repr((x["role"], x["text"])).encode(), key=digest, digest_size=16).digest()
                     ids += encoder.encode_ordinary(TURN + escape(x["role"]) + TEXT)
                     start = len(ids)
-                    ids += encoder.encode_ordinary(escape(x["text"]))
+                    ids += token_ids(escape(x["text"]), tokenizer_dir, set())
                     learned.append({"from": start, "to": len(ids) if x["role"] == LEARNED_ROLE else start})
                     ids += encoder.encode_ordinary(END)
                     ends.append(len(ids))

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -38,11 +39,13 @@ DOCUMENT_END = 2
 
 #: How the vocabulary's tokenizer splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space, as Unicode defines it.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 
-@lru_cache(maxsize=1)
-def byte_bpe(folder: str | None = None) -> tiktoken.Encoding:
+@lru_cache(maxsize=2)
+def byte_bpe(folder: str | None = None, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The byte-level BPE vocabulary ``byte_bpe_50k`` of ``folder`` (default: TOKENIZER_DIR).
 
     It gives the ids that the same vocabulary gives in the ``tokenizers``
@@ -50,7 +53,22 @@ def byte_bpe(folder: str | None = None) -> tiktoken.Encoding:
     """
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=pattern, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
+
+
+def token_ids(text: str, folder: str | None = None, special: str | set[str] = "all") -> list[int]:
+    """Token ids of a text; ``special`` names the special tokens that are read as such.
+
+    The split pattern gives up on very long blank runs.  Such a run is taken as
+    one piece, without its last character if something follows, as the pattern would.
+    """
+    encoder, ids, at = byte_bpe(folder), [], 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoder.encode(text[at : run.start()], allowed_special=special, disallowed_special=())
+        ids += byte_bpe(folder, r"[\s\S]+").encode_ordinary(text[run.start() : end])
+        at = end
+    return ids + encoder.encode(text[at:], allowed_special=special, disallowed_special=())
 
 
 def token_pieces(
@@ -66,13 +84,12 @@ def token_pieces(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_bpe(tokenizer_dir)
         seen = [0] * (capacity + 1)
         task = TaskContext.get().partitionId()
         for batch in chain.from_iterable(map(parts, batches)):
             out = defaultdict(list)
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = np.array([*encoder.encode(text or "", allowed_special="all"), DOCUMENT_END], "<u4")
+                ids = np.array([*token_ids(text or "", tokenizer_dir), DOCUMENT_END], "<u4")
                 ends = range(len(ids) - (len(ids) - 1) // capacity * capacity, len(ids) + 1, capacity)
                 for piece, end in enumerate(ends):
                     start = max(0, end - capacity) if piece else 0
