@@ -13,7 +13,7 @@ number, and a word to the sum of its features' numbers.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 from zlib import crc32
 
 import numpy as np
@@ -31,16 +31,14 @@ NGRAMS = (3, 4)
 SAMPLE = 4000
 EPOCHS = 5
 LEARNING_RATE = 0.5
-#: Longer words are cut to n-grams only up to here; the word itself counts in full.
-WORD_BYTES = 64
 _CACHED_WORDS = 500_000
 
 
-def word_features(word: bytes, buckets: int = BUCKETS) -> list[int]:
-    """Buckets of a word and of its character n-grams, with marks at its ends."""
-    marked = b"<" + word[:WORD_BYTES] + b">"
-    grams = [marked[i : i + n] for n in NGRAMS for i in range(len(marked) - n + 1)]
-    return [crc32(gram) % buckets for gram in (word, *grams)]
+def word_features(word: bytes, buckets: int = BUCKETS) -> np.ndarray:
+    """Buckets of a word and of all its character n-grams, with marks at its ends."""
+    marked = b"<" + word + b">"
+    grams = (marked[i : i + n] for n in NGRAMS for i in range(len(marked) - n + 1))
+    return np.fromiter((crc32(gram) % buckets for gram in chain([word], grams)), "i4")
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -54,14 +52,12 @@ def words_of(text: bytes) -> list[bytes]:
 
 def _counted(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct features of each text and their shares."""
-    known: dict[bytes, list[int]] = {}
+    known: dict[bytes, np.ndarray] = {}
     for text in texts:
-        found: list[int] = []
-        for word in words_of(text):
-            if word not in known:
-                known[word] = word_features(word)
-            found += known[word]
-        features, counts = np.unique(np.array(found, "i4"), return_counts=True)
+        words = words_of(text)
+        known |= {word: word_features(word) for word in set(words) - known.keys()}
+        found = np.concatenate([np.empty(0, "i4"), *(known[word] for word in words)])
+        features, counts = np.unique(found, return_counts=True)
         yield features, (counts / max(len(found), 1)).astype("f4")
 
 
