@@ -8,6 +8,7 @@ very long run of letters or digits is read once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,44 +70,78 @@ class Kind:
     certain: bool = True
 
 
+#: Length of an international account number by country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_ACCOUNT = "|".join(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, countries in ACCOUNT_LENGTHS.items())
+
 _LOCAL = "[A-Za-z0-9._%+-]"
 KINDS = (
     Kind("email", "@", rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda x: F.lit(True), 0.9, "mail|contact"),
     Kind("ip", "[0-9]", r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _address_parts, 0.6, "ip|address|host|server"),
     Kind("card", "[0-9]", r"[0-9](?:[\x20-]?[0-9])++", lambda x: _has_digits(12, 19)(x) & luhn(x), 0.7, "card|visa|credit|payment"),
     Kind("phone", r"\+", r"\+[0-9][\x20().0-9-]+[0-9]", _has_digits(9, 15), 0.6, "phone|call|tel|mobile"),
-    Kind("iban", "[0-9]", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", mod_97, 0.8, "iban|account|bank", False),
+    Kind("iban", "[0-9]", rf"(?<![A-Za-z0-9])(?:{_ACCOUNT})(?![A-Za-z0-9])", mod_97, 0.8, "iban|account|bank", False),
     Kind("secret", "[0-9]", r"(?<![A-Za-z0-9])[A-Za-z0-9]{32,128}+(?![A-Za-z0-9])", lambda x: x.rlike("[0-9]"), 0.3, "token|secret|password|key", False),
 )
 MIN_SCORE = 0.5
 CONTEXT_BONUS = 0.3
+#: Context words count in so many characters before a match, as far as no other match of the kind lies between.
 CONTEXT_CHARS = 30
+STRETCH = 100
 
 _SPANS = "array<struct<start:int,kind_no:int,end:int,kind:string,score:double>>"
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _placed(parts: Column) -> Column:
+    """Matches with their place: (start, match, before), from each match and the text between it and the one before.
+
+    Lengths are added up within stretches of ``STRETCH`` matches, and then over
+    the stretches, so that no long list is copied for every match.
+    """
+
+    def place(done: Column, part: Column) -> Column:
+        start = done["at"] + F.length(part["gap"])
+        match = F.struct(start.alias("start"), part["match"].alias("match"), F.right(part["gap"], F.lit(CONTEXT_CHARS)).alias("before"))
+        return F.struct((start + F.length(part["match"])).alias("at"), F.concat(done["matches"], F.array(match)).alias("matches"))
+
+    def moved(stretch: Column, by: Column) -> Column:
+        return F.transform(
+            stretch["matches"],
+            lambda x: F.struct((x["start"] + by).alias("start"), x["match"].alias("match"), x["before"].alias("before")),
+        )
+
+    def joined(stretches: Column) -> Column:
+        ends = F.aggregate(stretches, F.array(F.lit(0)), lambda done, x: F.concat(done, F.array(F.element_at(done, -1) + x["at"])))
+        return F.flatten(F.zip_with(stretches, F.slice(ends, 1, F.size(stretches)), moved))
+
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,match:string,before:string>>").alias("matches"))
+
+    def stretches(own: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(own), F.lit(1)), F.lit(STRETCH))
+        return F.transform(firsts, lambda i: F.aggregate(F.slice(own, i, STRETCH), nothing, place))
+
+    return _let(parts, lambda own: _let(stretches(own), joined))
+
+
 def _spans(kind_no: int, kind: Kind) -> Column:
     """Confirmed spans of one kind in the column ``text``."""
     text = F.col("text")
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    parts = F.zip_with(
-        F.split(text, kind.pattern, -1),
-        found,
-        lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match")),
-    )
-    placed = F.aggregate(
-        F.filter(parts, lambda part: part["match"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,match:string>>").alias("matches")),
-        lambda done, part: F.struct(
-            (done["at"] + part["gap"] + F.length(part["match"])).alias("at"),
-            F.concat(done["matches"], F.array(F.struct((done["at"] + part["gap"]).alias("start"), part["match"].alias("match")))).alias("matches"),
-        ),
-        lambda done: done["matches"],
-    )
+    parts = F.zip_with(F.split(text, kind.pattern, -1), found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+    placed = _placed(F.filter(parts, lambda part: part["match"].isNotNull()))
 
     def scored(span: Column) -> Column:
-        before = F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT_CHARS)))
-        near = F.lower(before).rlike(rf"\b(?:{kind.context})")
+        near = F.lower(span["before"]).rlike(rf"\b(?:{kind.context})")
         return F.struct(
             span["start"].alias("start"),
             F.lit(kind_no).alias("kind_no"),
