@@ -10,6 +10,10 @@ in the document, and at one of the places where most of them meet its slots
 must be filled consistently, one value of the item always standing for the same
 value in the document.
 
+Whether the capitalised first word of a sentence is a name cannot be seen from
+its spelling.  So texts are read in two ways, with such words as names and as
+plain words, and an item is found if it matches in either reading.
+
 Everything is built from SQL functions.
 """
 
@@ -30,23 +34,37 @@ UNITS = (
     "percent euros dollars pounds eur usd gbp meters metres kilometers kilometres miles grams kilograms liters litres degrees"
 ).split()
 
-#: Control characters that mark a number, a name and a unit.
-NUMBER, NAME, UNIT = "\x01", "\x02", "\x03"
+#: Words that often begin a sentence and are no names.
+SENTENCE_OPENERS = (
+    "A An The This That These Those What Which Who Whose How When Where Why If In On At By For From To Of With As And But Or So "
+    "Then There Here He She It They We You I His Her Its Their Our Your My Each Every Some All No Not Is Are Was Were Do Does Did "
+    "Can Could Will Would Should After Before During While Find Let Suppose"
+).split()
+
+#: Control characters that mark a number, a name, a unit and what may be a name.
+NUMBER, NAME, UNIT, FIRST = "\x01", "\x02", "\x03", "\x04"
 _PUNCTUATION = ".,;:!?\"'()[]{}*#$%&|<>…“”„«»¿¡"
 
 
-def slotted_words(text: Column) -> Column:
-    """The lower-cased words of a text, slot values with their kind's mark in front.
+def marked_text(text: Column) -> Column:
+    """A text with its kind's mark in front of every slot value.
 
-    A capitalised word is a name unless it may begin a sentence.
+    A capitalised word within a sentence is a name; at the start of one it gets
+    the mark ``FIRST`` unless it is one of ``SENTENCE_OPENERS``.
     """
-    plain = F.translate(F.coalesce(text, F.lit("")), NUMBER + NAME + UNIT, "")
+    plain = F.translate(F.coalesce(text, F.lit("")), NUMBER + NAME + UNIT + FIRST, "")
     numbers = F.regexp_replace(plain, r"(?<![\p{L}0-9])(?=[0-9])", NUMBER)
     units = F.regexp_replace(numbers, rf"(?i)({NUMBER}[0-9.,:/]++\x20)(?=(?:{'|'.join(UNITS)})(?![\p{{L}}0-9]))", "$1" + UNIT)
     values = F.when(plain.rlike("[0-9]"), units).otherwise(plain)
     names = F.regexp_replace(values, r"(?<=[\p{Ll},;]\x20)(?=\p{Lu})", NAME)
-    words = F.split(F.lower(F.translate(names, _PUNCTUATION, "")), r"[\x20\x09-\x0D]+")
-    return F.filter(words, lambda word: word != "")
+    openers = "|".join(SENTENCE_OPENERS)
+    return F.regexp_replace(names, rf"(?=\p{{Lu}}\p{{Ll}})(?<![^\s\"'(\[“„«¿¡])(?!(?:{openers})(?!\p{{L}}))", FIRST)
+
+
+def slotted_words(marked: Column, named: bool) -> Column:
+    """The lower-cased words of a marked text; ``named`` tells whether words marked ``FIRST`` are names or plain words."""
+    bare = F.translate(marked, (FIRST if named else "") + _PUNCTUATION + ("" if named else FIRST), NAME if named else "")
+    return F.filter(F.split(F.lower(bare), r"[\x20\x09-\x0D]+"), lambda word: word != "")
 
 
 def template(words: Column) -> Column:
@@ -69,6 +87,15 @@ def _windows(words: Column) -> Column:
     return _once(words, hashed)
 
 
+def _windows_of_both(marked: Column) -> Column:
+    """Windows of a marked text in its plain reading, and those that differ in the other one."""
+    plain, named = (_windows(template(slotted_words(marked, named))) for named in (False, True))
+    return _once(
+        F.struct(plain.alias("plain"), named.alias("named")),
+        lambda both: F.concat(both["plain"], F.filter(both["named"], lambda window: window["hash"] != F.get(both["plain"], window["at"])["hash"])),
+    )
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
 
@@ -77,26 +104,30 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     values).  Null and empty texts and items of fewer than five words match
     nothing; repeated rows give one pair; other columns are ignored.
     """
-    items = benchmark.select("item_id", slotted_words(F.col("text")).alias("item")).dropna().dropDuplicates(["item_id"])
+    items = benchmark.select("item_id", marked_text(F.col("text")).alias("marked")).dropna().dropDuplicates(["item_id"])
+    readings = (F.struct(F.lit(named).alias("named"), slotted_words(F.col("marked"), named).alias("item")) for named in (False, True))
+    items = items.select("item_id", "marked", F.inline(F.array(*readings))).where(~F.col("named") | F.contains("marked", F.lit(FIRST))).drop("marked")
     items = items.withColumn("item_windows", _windows(template(F.col("item"))))
     items = saved(items.withColumn("wanted", F.array_distinct(F.transform("item_windows", lambda window: window["hash"]))), "benchmark-items")
     chosen = items.withColumn("chosen", F.filter("wanted", lambda _, i: i % STEP == 0))
-    asked = chosen.select("item_id", F.inline(F.filter("item_windows", lambda window: F.array_contains("chosen", window["hash"]))))
+    asked = chosen.select("item_id", "named", F.inline(F.filter("item_windows", lambda window: F.array_contains("chosen", window["hash"]))))
     asked = asked.withColumnRenamed("at", "item_at")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), slotted_words(F.col("text")).alias("words")).where("doc_id IS NOT NULL")
-    seen = texts.withColumn("words", template(F.col("words"))).select("doc_id", F.inline(_windows(F.col("words"))))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), marked_text(F.col("text")).alias("marked")).where("doc_id IS NOT NULL")
+    seen = texts.select("doc_id", F.inline(_windows_of_both(F.col("marked"))))
     met = (
         seen.join(saved(asked, "benchmark-windows"), "hash")
-        .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+        .groupBy("doc_id", "item_id", "named", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("doc_id", "item_id")
+        .groupBy("doc_id", "item_id", "named")
         .agg(F.collect_list(F.struct("n", "shift")).alias("met"), F.max("n").alias("most"))
-        .select("doc_id", "item_id", F.transform(F.filter("met", lambda x: x["n"] == F.col("most")), lambda x: x["shift"]).alias("shifts"))
+        .select("doc_id", "item_id", "named", F.transform(F.filter("met", lambda x: x["n"] == F.col("most")), lambda x: x["shift"]).alias("shifts"))
     )
     pairs = saved(met, "benchmark-candidates")
     # The candidates' size is known here, so Spark broadcasts them only if they are few.
     both = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(pairs, "doc_id")
-    both = both.select("doc_id", "item_id", "shifts", slotted_words(F.col("text")).alias("words")).join(items, "item_id")
+    both = both.select("doc_id", "item_id", "named", "shifts", marked_text(F.col("text")).alias("marked"))
+    words = F.when(F.col("named"), slotted_words(F.col("marked"), True)).otherwise(slotted_words(F.col("marked"), False))
+    both = both.withColumn("words", words).drop("marked").join(items, ["item_id", "named"])
 
     def slots(shift: Column) -> Column:
         """The item's slot values and those that face them in the document."""
@@ -110,8 +141,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return (
         places.withColumn("places", consistent)
         .where(F.size("places") > 0)
-        .select("doc_id", "item_id", "similarity", F.exists("places", lambda x: F.forall(x, lambda y: y["item"] == y["doc"])).alias("same_values"))
-        .dropDuplicates(["doc_id", "item_id"])
+        .withColumn("same_values", F.exists("places", lambda x: F.forall(x, lambda y: y["item"] == y["doc"])))
+        .groupBy("doc_id", "item_id")
+        .agg(F.max("similarity").alias("similarity"), F.bool_or("same_values").alias("same_values"))
     )
 
 

@@ -3,7 +3,9 @@
 A word's probability is the sum over all its segmentations into pieces of an
 existing vocabulary, each weighted by the product of its pieces' unigram
 probabilities.  A forward recursion in log space adds them up.  A text is its
-words and one end mark, so its log probability is the sum over them.
+words and one end mark, so its log probability is the sum over them.  The end
+mark has its share of the same distribution as the pieces, so the
+probabilities of all sequences of pieces add up to one.
 
 The vocabulary file lists merge ranks, not probabilities; those are estimated
 here from the pieces of all training words.  Every distinct word is scored
@@ -63,8 +65,8 @@ def word_counts(docs: DataFrame, held_out: str) -> DataFrame:
     return found.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def piece_scores(counts: DataFrame, folder: str | None = None) -> dict[str, float]:
-    """Natural log probability of every piece of the vocabulary, from the counted words."""
+def piece_scores(counts: DataFrame, texts: int, folder: str | None = None) -> tuple[dict[str, float], float]:
+    """Natural log probability of every piece of the vocabulary and of a text's end, from the counted words of ``texts`` texts."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = vocabulary(folder)
@@ -82,8 +84,10 @@ def piece_scores(counts: DataFrame, folder: str | None = None) -> dict[str, floa
     pieces = vocabulary(folder)
     weights = np.full(pieces.get_piece_size(), SMOOTHING)
     weights[totals["piece"]] += totals["count"]
-    scores = np.log(weights / weights.sum()).tolist()
-    return {pieces.id_to_piece(i): score for i, score in enumerate(scores) if not pieces.is_control(i) and not pieces.is_unknown(i)}
+    usable = [i for i in range(len(weights)) if not pieces.is_control(i) and not pieces.is_unknown(i)]
+    end = texts + SMOOTHING
+    log_all = math.log(weights[usable].sum() + end)
+    return {pieces.id_to_piece(i): math.log(weights[i]) - log_all for i in usable}, math.log(end) - log_all
 
 
 def prefixes(scores: dict[str, float]) -> dict[str, float | None]:
@@ -145,7 +149,8 @@ def text_scores(docs: DataFrame, held_out: str, tokenizer_dir: str | None = None
     counts = saved(word_counts(docs, held_out), "word-counts")
     total, distinct, texts = counts.agg(F.sum("count"), F.count_if(F.col("count") > 0), F.sum(F.when(F.col("word") == F.lit(END), F.col("count")))).first()
     total, texts = total or 0, texts or 0
-    words = saved(scored_words(counts, piece_scores(counts, tokenizer_dir)), "word-scores")
+    scores, end_score = piece_scores(counts, texts, tokenizer_dir)
+    words = saved(scored_words(counts, scores), "word-scores")
     by_count = sorted((row["count"], row.n) for row in words.groupBy("count").agg(F.count(F.lit(1)).alias("n")).collect())
     least, room = 0, frequent
     for count, n in reversed(by_count):
@@ -156,7 +161,7 @@ def text_scores(docs: DataFrame, held_out: str, tokenizer_dir: str | None = None
     by_hash = np.argsort(known.column("hash").to_numpy())
     table = docs.sparkSession.sparkContext.broadcast(tuple(known.column(name).to_numpy()[by_hash] for name in ("hash", "count", "score")))
     log_all = math.log10(total + SMOOTHING * (distinct + 1))
-    end = (math.log10(texts + SMOOTHING) - log_all, math.log10((texts + SMOOTHING) / (total + 2 * SMOOTHING)))
+    end = (math.log10(texts + SMOOTHING) - log_all, end_score / math.log(10))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, numbers, values = table.value

@@ -166,13 +166,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each component, the one with the smallest doc_id, with all its columns.
 
-    Rows that repeat a doc_id go too; rows without doc_id stay.
+    Texts that share a doc_id are told apart, so none goes unless a near copy
+    of it stays.  Of rows with equal doc_id and text one stays.  Rows without
+    doc_id all stay.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    spare = saved(found.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
-    first = Window.partitionBy("doc_id").orderBy("doc_id")
-    rest = docs.join(spare, "doc_id", "left_anti").where("doc_id IS NOT NULL")
-    rest = rest.withColumn("__nth", F.row_number().over(first)).where("__nth = 1").drop("__nth")
+    text_hash = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+    def hashed(doc_id, text, text_hash):
+        return {"doc_id": doc_id, "text_hash": text_hash, "bits": np.array([simhash(x, shingle_words) for x in text], "u8").view("i8")}
+
+    rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), utf8("text"), text_hash.alias("text_hash"))
+    marked = map_batches(rows, hashed, "doc_id long, text_hash long, bits long")
+    first = F.min(F.struct("doc_id", "text_hash")).alias("first")
+    vertices = saved(marked.groupBy(F.col("bits").alias("vertex")).agg(first), "distinct-fingerprints")
+    components = connected_components(saved(fingerprint_links(vertices.select("vertex", F.col("vertex").alias("bits")), max_bits), "fingerprint-links"))
+    groups = vertices.join(components, "vertex", "left").groupBy(F.coalesce("component", "vertex")).agg(F.min("first").alias("first"))
+    kept = saved(groups.select(F.col("first.doc_id").alias("__doc_id"), F.col("first.text_hash").alias("__text_hash")), "kept-documents")
+    keyed = docs.withColumns({"__doc_id": F.col("doc_id").cast("long"), "__text_hash": text_hash})
+    nth = F.row_number().over(Window.partitionBy("__doc_id", "__text_hash").orderBy("__doc_id"))
+    rest = keyed.join(kept, ["__doc_id", "__text_hash"], "left_semi").withColumn("__nth", nth).where("__nth = 1")
     return rest.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 

@@ -28,7 +28,7 @@ BUCKETS = 1 << 16
 THRESHOLD = -0.06
 #: Weight of the raw distribution in each bucket's estimate, in trusted n-grams.
 PRIOR = 20.0
-#: Most trusted documents that the target distribution is fitted on.
+#: Most trusted documents that the target distribution is fitted on, unless a caller says otherwise.
 TRUSTED_SAMPLE = 100_000
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -69,18 +69,22 @@ def measures(text: bytes) -> tuple[int, int, int, int, int]:
     return len(words), word_chars, len(text.translate(None, _NOT_SYMBOLS)), len(lines) - len(set(lines)), repeated
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, prior: float = PRIOR) -> np.ndarray:
+def log_ratios(
+    docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, prior: float = PRIOR, trusted_sample: int | None = TRUSTED_SAMPLE
+) -> np.ndarray:
     """Log ratio of each bucket's trusted to its raw probability.
 
     ``trusted`` lists the doc_id of trusted documents.  All documents count as
     raw text.  Trusted text is that of all trusted documents, or of
-    ``TRUSTED_SAMPLE`` chosen by a hash of their doc_id if there are more; so
-    many ids are small enough to broadcast, and no text is shuffled.  Tasks
-    count into arrays of ``buckets`` numbers.
+    ``trusted_sample`` chosen by a hash of their doc_id if there are more; so
+    many ids are small enough to broadcast, and no text is shuffled.  With None
+    all trusted documents count, and Spark picks the join.  Tasks count into
+    arrays of ``buckets`` numbers.
     """
     marks = trusted.select(F.col("doc_id").alias("__trusted")).dropna().distinct()
-    marks = marks.orderBy(F.xxhash64("__trusted"), "__trusted").limit(TRUSTED_SAMPLE)
-    rows = docs.select("doc_id", utf8("text")).join(F.broadcast(marks), F.col("doc_id") == F.col("__trusted"), "left")
+    if trusted_sample is not None:
+        marks = F.broadcast(marks.orderBy(F.xxhash64("__trusted"), "__trusted").limit(trusted_sample))
+    rows = docs.select("doc_id", utf8("text")).join(marks, F.col("doc_id") == F.col("__trusted"), "left")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, buckets), "i8")
@@ -111,15 +115,15 @@ def verdict(text: bytes, ratios: np.ndarray, threshold: float = THRESHOLD) -> tu
     return *measured, score, failed, not failed and score >= threshold
 
 
-def quality(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def quality(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, trusted_sample: int | None = TRUSTED_SAMPLE) -> DataFrame:
     """Measures, score and verdict of every document.
 
     Returns doc_id, ``MEASURES``, score, base_failed (too few words, or too many
     of them in repeated windows) and kept.  A null text counts as empty and
     fails; repeated rows stay repeated; without trusted documents every score
-    is 0 and only the measures decide.
+    is 0 and only the measures decide.  ``trusted_sample`` is that of ``log_ratios``.
     """
-    ratios = log_ratios(docs, trusted)
+    ratios = log_ratios(docs, trusted, trusted_sample=trusted_sample)
 
     def judge(doc_id: list, text: list) -> dict:
         columns = zip(*(verdict(x, ratios, threshold) for x in text), strict=True)
@@ -132,9 +136,9 @@ def quality(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -
     )
 
 
-def keep_good(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def keep_good(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, trusted_sample: int | None = TRUSTED_SAMPLE) -> DataFrame:
     """The documents that ``quality`` keeps, with all their columns, in one pass and without a join."""
-    ratios = log_ratios(docs, trusted)
+    ratios = log_ratios(docs, trusted, trusted_sample=trusted_sample)
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chain.from_iterable(map(parts, batches)):

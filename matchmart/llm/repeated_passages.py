@@ -7,18 +7,19 @@ the same suffixes in every document.  The suffixes are sorted, neighbours that
 begin alike are compared, and their matches are extended to the right and to
 the left.
 
-A suffix travels with a hash of its first ``CORE`` words and short hashes of
-the words around them, never with its text.  Suffixes of one task with equal
+A suffix travels with a hash of its first ``CORE`` words and one hash for every
+passage of ``MIN_WORDS`` around them, never with its text.  Comparing these
+tells how far two suffixes agree to the right and to the left, and documents
+that differ in a single word are told apart.  Suffixes of one task with equal
 surroundings are settled there and only one of them is sent on, so a passage
 that a third of all documents share stays small.  Where a core has more
-suffixes than fit in memory, Spark groups them by the words around it instead.
+suffixes than fit in memory, Spark groups them by the passages instead.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -38,31 +39,52 @@ RUN = MIN_WORDS - CORE
 BLOCK = 100_000
 
 
-def sparse_suffixes(text: bytes) -> Iterator[tuple[int, int, bytes, bytes]]:
-    """Minimiser suffixes of a text: (position, core hash, words to the right of the core, words to the left).
+#: Bytes that are kept of a passage's hash, beside the eight of its core.
+WIDTH = 6
 
-    The words around the core, at most ``RUN`` on each side and counted away
-    from it, are hashed to two bytes each.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """1, base, base**2 and so on, modulo 2**64."""
+    factors = np.full(n, base, "u8")
+    factors[:1] = 1
+    return np.multiply.accumulate(factors)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Spread the differences of hashes over all their bits."""
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(32))
+
+
+def sparse_suffixes(text: bytes) -> Iterator[tuple[int, int, int, bytes]]:
+    """Minimiser suffixes of a text: (position, core hash, words before the first passage's end, passages).
+
+    The passages are those of ``MIN_WORDS`` words that hold the whole core, in
+    the order of their starts, ``WIDTH`` bytes of hash for each.  The third
+    value is how many words the first of them has to the right of the core.
     """
-    hashes = np.fromiter(map(crc32, text.split()), "u4")
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, text.split()), "u8")
     n = len(hashes)
     if n < MIN_WORDS:
         return
-    wide = hashes.astype("u8")
-    order = (wide[:-2] * np.uint64(0x9E3779B97F4A7C15) + wide[1:-1]) * np.uint64(0xC2B2AE3D27D4EB4F) + wide[2:]
-    order = (order * np.uint64(0x9E3779B97F4A7C15))[: n - CORE + 1]
-    runs = np.lib.stride_tricks.sliding_window_view(order, RUN)
-    core, right, left = hashes.tobytes(), (hashes >> 16).astype("u2").tobytes(), (hashes[::-1] >> 16).astype("u2").tobytes()
+    sums = np.concatenate([np.zeros(1, "u8"), np.cumsum(hashes * _powers(_BASE, n), dtype="u8")])
+    back = _powers(_INVERSE, n)
+
+    def windows(size: int) -> np.ndarray:
+        return _mixed((sums[size:] - sums[:-size]) * back[: n - size + 1])
+
+    runs = np.lib.stride_tricks.sliding_window_view(windows(3)[: n - CORE + 1], RUN)
+    cores = windows(CORE).view("i8")
+    passages = windows(MIN_WORDS).astype("<u8").view("u1").reshape(-1, 8)[:, :WIDTH].tobytes()
     for at in np.unique(runs.argmin(axis=1) + np.arange(len(runs))).tolist():
-        yield (
-            at,
-            xxhash.xxh64_intdigest(core[4 * at : 4 * (at + CORE)]) - (1 << 63),
-            right[2 * (at + CORE) : 2 * (at + CORE + RUN)],
-            left[2 * (n - at) : 2 * (n - at + RUN)],
-        )
+        first = max(at - RUN, 0)
+        yield at, int(cores[at]), first - at + RUN, passages[WIDTH * first : WIDTH * (at + 1)]
 
 
-_SCHEMA = "core long, right binary, left binary, doc_id long, starts array<int>, ends array<int>"
+_SCHEMA = "core long, reach int, passages binary, doc_id long, starts array<int>, ends array<int>"
 
 
 def _in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,17 +92,18 @@ def _in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         places = defaultdict(list)
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            for at, core, right, left in sparse_suffixes(text):
-                places[core, right, left].append((doc_id, at))
+            for at, *around in sparse_suffixes(text):
+                places[tuple(around)].append((doc_id, at))
         rows, finished = [], defaultdict(list)
-        for (core, right, left), found in places.items():
+        for (core, reach, passages), found in places.items():
             first = found[0][0]
-            if found[-1][0] != first and CORE + (len(right) + len(left)) // 2 >= MIN_WORDS:
+            if any(doc_id != first for doc_id, _ in found):
                 for doc_id, at in found:
-                    finished[doc_id].append((at - len(left) // 2, at + CORE + len(right) // 2))
+                    start = at - RUN + reach
+                    finished[doc_id].append((start, start + len(passages) // WIDTH - 1 + MIN_WORDS))
                 found = found[:1]
             for doc_id in dict.fromkeys(doc_id for doc_id, _ in found):
-                rows.append((core, right, left, doc_id, [at for own, at in found if own == doc_id], None))
+                rows.append((core, reach, passages, doc_id, [at for own, at in found if own == doc_id], None))
         for doc_id, spans in finished.items():
             rows.append((doc_id, None, None, doc_id, *map(list, zip(*_merged(spans), strict=True))))
         yield pa.RecordBatch.from_arrays(
@@ -89,8 +112,8 @@ def _in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-_NAMES = ["core", "right", "left", "doc_id", "starts", "ends"]
-_TYPES = (pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()))
+_NAMES = ["core", "reach", "passages", "doc_id", "starts", "ends"]
+_TYPES = (pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()))
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -108,25 +131,25 @@ def _extended(suffixes: list[tuple]) -> Iterator[tuple[int, int, int]]:
 
     A passage of ``MIN_WORDS`` takes some of its words from the right of the
     core and the others from the left.  For each such split, suffixes with the
-    same words on both sides are found by lookup, so no pairs are compared.
+    same passage are found by lookup, so no pairs are compared.
     """
     places = defaultdict(list)
-    for _, right, left, doc_id, starts, _ in suffixes:
-        places[right, left].append((doc_id, starts))
+    for _, reach, passages, doc_id, starts, _ in suffixes:
+        places[reach, passages].append((doc_id, starts))
     owners = {around: found[0][0] if all(doc_id == found[0][0] for doc_id, _ in found) else None for around, found in places.items()}
-    reach: dict[tuple, tuple[int, int]] = {}
+    agreed: dict[tuple, tuple[int, int]] = {}
     for n in range(RUN + 1):
-        holders: dict[tuple, int | None] = {}  # None stands for several documents
+        holders: dict[bytes, int | None] = {}  # None stands for several documents
         fits = []
-        for (right, left), owner in owners.items():
-            if len(right) >= 2 * n and len(left) >= 2 * (RUN - n):
-                key = right[: 2 * n], left[: 2 * (RUN - n)]
-                fits.append(((right, left), key))
+        for around, owner in owners.items():
+            reach, passages = around
+            if n >= reach and (key := passages[WIDTH * (n - reach) : WIDTH * (n - reach + 1)]):
+                fits.append((around, key))
                 holders[key] = owner if holders.get(key, owner) == owner else None
         for around, key in fits:
             if holders[key] is None:
-                reach[around] = reach.get(around, (n, n))[0], n
-    for around, (least, most) in reach.items():
+                agreed[around] = agreed.get(around, (n, n))[0], n
+    for around, (least, most) in agreed.items():
         for doc_id, starts in places[around]:
             yield from ((doc_id, at - (RUN - least), at + CORE + most) for at in starts)
 
@@ -176,10 +199,10 @@ def _crowded_passages(suffixes: DataFrame) -> DataFrame:
     As in ``_extended``, every split of a passage's words to both sides of the
     core is a key, and a key that two documents have is a shared passage.
     """
-    splits = suffixes.select("*", F.explode(F.sequence(F.lit(0), F.lit(RUN))).alias("n"))
-    splits = splits.where((F.length("right") >= 2 * F.col("n")) & (F.length("left") >= 2 * (RUN - F.col("n"))))
-    around = F.col("right").substr(F.lit(1), 2 * F.col("n")), F.col("left").substr(F.lit(1), 2 * (RUN - F.col("n")))
-    keyed = splits.select(F.xxhash64("core", "n", *around).alias("key"), "doc_id", "starts", "n")
+    last = F.col("reach") + F.length("passages") / WIDTH - 1
+    splits = suffixes.select("*", F.explode(F.sequence("reach", last.cast("int"))).alias("n"))
+    passage = F.col("passages").substr((F.col("n") - F.col("reach")) * WIDTH + 1, F.lit(WIDTH))
+    keyed = splits.select(F.xxhash64("core", "n", passage).alias("key"), "doc_id", "starts", "n")
     shared = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("key")
     return (
         keyed.join(shared, "key")
@@ -201,7 +224,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), utf8("text"))
     suffixes = rows.mapInArrow(_in_task, _SCHEMA)
-    ordered = suffixes.repartition("core").sortWithinPartitions("core", "right", "left", "doc_id")
+    ordered = suffixes.repartition("core").sortWithinPartitions("core", "reach", "passages", "doc_id")
     compared = saved(ordered.mapInArrow(_neighbours, _SCHEMA), "repeated-passages")
     settled = compared.where("core IS NULL").select("doc_id", F.col("starts")[0].cast("long").alias("start"), F.col("ends")[0].cast("long").alias("end"))
     spans = settled.unionByName(_crowded_passages(compared.where("core IS NOT NULL"))).distinct()

@@ -52,6 +52,12 @@ def test_near_duplicates_link_all_close_fingerprints(docs, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_texts_that_share_a_doc_id_are_told_apart(spark):
+    rows = [(1, words(1, 80)), (2, words(1, 80)), (2, words(2, 80)), (2, words(2, 80)), (3, words(3, 80)), (None, words(3, 80))]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[4], rows[5]], key=str)
+
+
 def test_chains_find_every_pair_within_three_bits():
     chance = random.Random(3)
     for _ in range(300):
@@ -91,6 +97,8 @@ def test_quality_rules_count_and_judge(docs, nothing, spark):
     assert judged[0].n_words == 0 and judged[0].base_failed
     assert quality_rules.measures(b"a b\n\na b\n# c " + b"x y " * 8)[1:] == (22, 1, 1, 16)
     assert quality_rules.quality(nothing, nothing).count() == 0
+    ratios = [quality_rules.log_ratios(corpus, corpus.where("doc_id < 140"), trusted_sample=n) for n in (None, 10**6, 5)]
+    assert (ratios[0] == ratios[1]).all() and (ratios[0] != ratios[2]).any()
     kept = quality_rules.keep_good(docs, nothing)
     assert kept.columns == docs.columns and {row.doc_id for row in kept.collect()} == {4, 5, 6, 8}
 
@@ -116,6 +124,26 @@ def test_benchmark_leaks_are_found_with_other_values(spark, docs, nothing):
     assert benchmark_leaks(nothing, asked).count() == 0
 
 
+def test_questions_are_found_when_names_begin_their_sentences(spark):
+    # Made-up word problems: the same four stories with names and numbers drawn anew, and one in lower case.
+    stories = [
+        "{0} has {2} apples. {0} gives {3} apples to {1}. How many apples does {0} have left after that?",
+        "{0} and {1} share a cake of {2} slices. {1} eats {3} slices before {0} wakes up. How many slices remain on the plate?",
+        "On Monday {0} reads {2} pages of a long book. {1} reads {3} pages of it on the next day. Who of them reads more pages?",
+        "{1} walks {2} km to school. {0} walks {3} km to the same school. {1} meets {0} at the gate. Who has the longer way?",
+    ]
+    names = ["Anna", "Tom", "Carl", "Eva", "Mia", "Ben", "Ida", "Max"]
+    chance = random.Random(11)
+    told = lambda story: story.format(*chance.sample(names, 2), *chance.sample(range(2, 90), 2))
+    asked = spark.createDataFrame([(i, told(story)) for i, story in enumerate(stories)] + [(9, "What is the capital of France?")], "item_id int, text string")
+    texts = [(100 * i + k, f"{words(k, 20)}. {told(story)} {words(k + 50, 20)}") for i, story in enumerate(stories) for k in range(10)]
+    plain = "the old baker sells bread in town. people like it. nobody knows how he bakes it so well every morning."
+    texts += [(1000, "Berlin is the capital of Germany."), (1001, plain)]
+    asked = asked.unionByName(spark.createDataFrame([(10, plain.replace("people", "People").replace("nobody", "Nobody"))], "item_id int, text string"))
+    found = {(row.doc_id, row.item_id) for row in benchmark_leaks(spark.createDataFrame(texts, "doc_id long, text string"), asked).collect()}
+    assert found == {(100 * i + k, i) for i in range(len(stories)) for k in range(10)} | {(1001, 10)}
+
+
 def test_short_benchmark_items_are_found_at_every_position(spark):
     # Made-up questions of five to nine words, each behind zero to nine other words.
     question = "which river flows through the old town below".split() + ["hills"]
@@ -153,6 +181,15 @@ def test_repeated_passages_equal_all_windows(spark, docs, nothing):
     assert repeated_passages.repeated_passages(nothing).count() == 0
 
 
+def test_documents_alike_but_for_a_number_share_only_the_rest(spark):
+    # Made-up records; 49 words stand before the number, 30 behind it.
+    before, after = words(1, 49), words(2, 30)
+    texts = spark.range(60_000).selectExpr("id AS doc_id", f"concat('{before} ', id, ' {after}') AS text")
+    assert repeated_passages.repeated_passages(texts).count() == 0
+    longer = texts.selectExpr("doc_id", "concat('one ', text) AS text")
+    assert {tuple(row)[1:] for row in repeated_passages.repeated_passages(longer).collect()} == {(0, 50, 50)}
+
+
 def test_passages_around_a_very_common_line_are_found(spark):
     # Made-up licence line of 35 words in more documents than are compared in memory; pairs of documents also share the 15 words before it.
     line = " ".join(f"ed{i}" for i in range(35))
@@ -174,6 +211,13 @@ def test_lattice_sums_all_segmentations_and_rare_words_are_joined(docs, nothing)
     scored = [{r.doc_id: r for r in lm_scoring.text_scores(docs, "doc_id = 8", frequent=n).collect()} for n in (10**6, 5)]
     for i in scored[0]:
         assert scored[0][i][:5] == scored[1][i][:5] and scored[0][i][5:] == pytest.approx(scored[1][i][5:])
+    counts = lm_scoring.word_counts(docs, "false")
+    piece, end = lm_scoring.piece_scores(counts, 10)
+    assert sum(map(math.exp, piece.values())) + math.exp(end) == pytest.approx(1)
+    trained = [token for i, text in enumerate([*TEXTS, TEXTS[4]]) if i != 8 for token in [*(text or "").split(), None]]
+    base = lambda token: math.log10((trained.count(token) + 0.1) / (len(trained) + 0.1 * (len(set(trained)) + 1)))
+    for i, text in enumerate(TEXTS):
+        assert scored[0][i].base_score == pytest.approx(sum(map(base, [*(text or "").split(), None])))
     assert scored[0][8].held_out and scored[0][8].n_known < scored[0][8].n_tokens and scored[0][0].n_tokens == 1
     assert lm_scoring.text_scores(nothing, "false").count() == 0
 
