@@ -46,8 +46,8 @@ NUMBER, NAME, UNIT, FIRST = "\x01", "\x02", "\x03", "\x04"
 _PUNCTUATION = ".,;:!?\"'()[]{}*#$%&|<>…“”„«»¿¡"
 
 
-def marked_text(text: Column) -> Column:
-    """A text with its kind's mark in front of every slot value.
+def slotted_words(text: Column) -> Column:
+    """The lower-cased words of a text, slot values with their kind's mark in front.
 
     A capitalised word within a sentence is a name; at the start of one it gets
     the mark ``FIRST`` unless it is one of ``SENTENCE_OPENERS``.
@@ -58,18 +58,25 @@ def marked_text(text: Column) -> Column:
     values = F.when(plain.rlike("[0-9]"), units).otherwise(plain)
     names = F.regexp_replace(values, r"(?<=[\p{Ll},;]\x20)(?=\p{Lu})", NAME)
     openers = "|".join(SENTENCE_OPENERS)
-    return F.regexp_replace(names, rf"(?=\p{{Lu}}\p{{Ll}})(?<![^\s\"'(\[“„«¿¡])(?!(?:{openers})(?!\p{{L}}))", FIRST)
+    firsts = F.regexp_replace(names, rf"(?=\p{{Lu}}\p{{Ll}})(?<![^\s\"'(\[“„«¿¡])(?!(?:{openers})(?!\p{{L}}))", FIRST)
+    words = F.split(F.lower(F.translate(firsts, _PUNCTUATION, "")), r"[\x20\x09-\x0D]+")
+    return F.filter(words, lambda word: word != "")
 
 
-def slotted_words(marked: Column, named: bool) -> Column:
-    """The lower-cased words of a marked text; ``named`` tells whether words marked ``FIRST`` are names or plain words."""
-    bare = F.translate(marked, (FIRST if named else "") + _PUNCTUATION + ("" if named else FIRST), NAME if named else "")
-    return F.filter(F.split(F.lower(bare), r"[\x20\x09-\x0D]+"), lambda word: word != "")
+def reading(words: Column, named: bool) -> Column:
+    """Slotted words with those marked ``FIRST`` as names or as plain words."""
+    bare = lambda word: F.substr(word, F.lit(2))
+    return F.transform(words, lambda word: F.when(_may_be_name(word), F.concat(F.lit(NAME), bare(word)) if named else bare(word)).otherwise(word))
 
 
-def template(words: Column) -> Column:
-    """Slotted words with every value dropped, its mark alone staying."""
-    return F.transform(words, lambda word: F.when(word < "\x04", F.substring(word, 1, 1)).otherwise(word))
+def _may_be_name(word: Column) -> Column:
+    return (word < "\x05") & (word >= FIRST)
+
+
+def template(words: Column, named: bool = False) -> Column:
+    """Slotted words in one of their readings with every value dropped, its mark alone staying."""
+    first = lambda word: F.lit(NAME) if named else F.substr(word, F.lit(2))
+    return F.transform(words, lambda word: F.when(word >= "\x05", word).when(word < FIRST, F.substring(word, 1, 1)).otherwise(first(word)))
 
 
 def _once(value: Column, function) -> Column:
@@ -77,23 +84,27 @@ def _once(value: Column, function) -> Column:
     return F.get(F.transform(F.array(value), function), 0)
 
 
-def _windows(words: Column) -> Column:
-    """Hash of every window, with its position."""
+def _windows(words: Column, starts: Column | None = None) -> Column:
+    """Hash of every window, or of those at ``starts``, with its position."""
 
     def hashed(words: Column) -> Column:
-        starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.struct(F.xxhash64(*(F.get(words, i + k) for k in range(WINDOW))).alias("hash"), i.alias("at")))
+        every = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW)).otherwise(F.array().cast("array<int>"))
+        hash_at = lambda i: F.struct(F.xxhash64(*(F.get(words, i + k) for k in range(WINDOW))).alias("hash"), i.alias("at"))
+        return F.transform(every if starts is None else starts, hash_at)
 
     return _once(words, hashed)
 
 
-def _windows_of_both(marked: Column) -> Column:
-    """Windows of a marked text in its plain reading, and those that differ in the other one."""
-    plain, named = (_windows(template(slotted_words(marked, named))) for named in (False, True))
-    return _once(
-        F.struct(plain.alias("plain"), named.alias("named")),
-        lambda both: F.concat(both["plain"], F.filter(both["named"], lambda window: window["hash"] != F.get(both["plain"], window["at"])["hash"])),
-    )
+def _windows_of_both(words: Column) -> Column:
+    """Windows of slotted words in their plain reading, and in the other one those that differ."""
+
+    def hashed(words: Column) -> Column:
+        firsts = F.array_compact(F.transform(words, lambda word, i: F.when(_may_be_name(word), i)))
+        around = F.transform(firsts, lambda i: F.sequence(F.greatest(i - WINDOW + 1, F.lit(0)), F.least(i, F.size(words) - WINDOW)))
+        starts = F.when(F.size(words) >= WINDOW, F.array_distinct(F.flatten(around))).otherwise(F.array().cast("array<int>"))
+        return F.concat(_windows(template(words)), _windows(template(words, named=True), starts))
+
+    return _once(words, hashed)
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -104,16 +115,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     values).  Null and empty texts and items of fewer than five words match
     nothing; repeated rows give one pair; other columns are ignored.
     """
-    items = benchmark.select("item_id", marked_text(F.col("text")).alias("marked")).dropna().dropDuplicates(["item_id"])
-    readings = (F.struct(F.lit(named).alias("named"), slotted_words(F.col("marked"), named).alias("item")) for named in (False, True))
-    items = items.select("item_id", "marked", F.inline(F.array(*readings))).where(~F.col("named") | F.contains("marked", F.lit(FIRST))).drop("marked")
+    items = benchmark.select("item_id", slotted_words(F.col("text")).alias("words")).dropna().dropDuplicates(["item_id"])
+    readings = (F.struct(F.lit(named).alias("named"), reading(F.col("words"), named).alias("item")) for named in (False, True))
+    items = items.select("item_id", "words", F.inline(F.array(*readings))).where(~F.col("named") | F.exists("words", _may_be_name)).drop("words")
     items = items.withColumn("item_windows", _windows(template(F.col("item"))))
     items = saved(items.withColumn("wanted", F.array_distinct(F.transform("item_windows", lambda window: window["hash"]))), "benchmark-items")
     chosen = items.withColumn("chosen", F.filter("wanted", lambda _, i: i % STEP == 0))
     asked = chosen.select("item_id", "named", F.inline(F.filter("item_windows", lambda window: F.array_contains("chosen", window["hash"]))))
     asked = asked.withColumnRenamed("at", "item_at")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), marked_text(F.col("text")).alias("marked")).where("doc_id IS NOT NULL")
-    seen = texts.select("doc_id", F.inline(_windows_of_both(F.col("marked"))))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), slotted_words(F.col("text")).alias("words")).where("doc_id IS NOT NULL")
+    seen = texts.select("doc_id", F.inline(_windows_of_both(F.col("words"))))
     met = (
         seen.join(saved(asked, "benchmark-windows"), "hash")
         .groupBy("doc_id", "item_id", "named", (F.col("at") - F.col("item_at")).alias("shift"))
@@ -125,9 +136,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     pairs = saved(met, "benchmark-candidates")
     # The candidates' size is known here, so Spark broadcasts them only if they are few.
     both = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(pairs, "doc_id")
-    both = both.select("doc_id", "item_id", "named", "shifts", marked_text(F.col("text")).alias("marked"))
-    words = F.when(F.col("named"), slotted_words(F.col("marked"), True)).otherwise(slotted_words(F.col("marked"), False))
-    both = both.withColumn("words", words).drop("marked").join(items, ["item_id", "named"])
+    both = both.select("doc_id", "item_id", "named", "shifts", slotted_words(F.col("text")).alias("words"))
+    words = F.when(F.col("named"), reading(F.col("words"), True)).otherwise(reading(F.col("words"), False))
+    both = both.withColumn("words", words).join(items, ["item_id", "named"])
 
     def slots(shift: Column) -> Column:
         """The item's slot values and those that face them in the document."""
