@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.functions import canonical_json, capture_date, header_lookup, reject_reason
@@ -95,7 +95,9 @@ def requests_with_replay(feeds: DataFrame, raw: DataFrame) -> DataFrame:
     answered by its newest capture of the day.  A request without a capture
     stays, without a response.
     """
-    newest = raw.select(F.max(capture_date(F.col("source_datetime")))).scalar()
+    placed = staging.with_places(raw)
+    newest = placed.select(F.max(capture_date(F.col("source_datetime")))).scalar()
+    on_newest = placed.where(capture_date(F.col("source_datetime")) == newest)
     listed = request_fanout(feeds).select(
         "source_name",
         F.col("parameter_value").cast("string").alias("value"),
@@ -104,31 +106,34 @@ def requests_with_replay(feeds: DataFrame, raw: DataFrame) -> DataFrame:
     ).distinct()
     names = feeds.select("source_name", F.when(F.size("parameter_values") > 0, F.col("parameter_name")).alias("name"))
     members = F.try_variant_get(F.try_parse_json("source_parameters"), "$", "map<string,string>")
-    captures = (
-        raw.where(capture_date(F.col("source_datetime")) == newest)
-        .join(names.distinct(), "source_name")
-        .select("source_name", F.get(F.map_values(F.map_filter(members, lambda k, v: k == F.col("name"))), 0).alias("value"),
-                canonical_json(F.col("source_parameters")).alias("source_parameters"), "source_datetime", "response_id")
-    )
-    chosen = newest_per_group(captures, ["source_name", "source_parameters"], ["source_datetime", "response_id"], keep=["value", "response_id"])
-    bodies = raw.select(
+    place = ["__file", "__row"]
+    captures = on_newest.join(names.distinct(), "source_name").select(
+        "source_name",
+        F.get(F.map_values(F.map_filter(members, lambda k, v: k == F.col("name"))), 0).alias("value"),
+        canonical_json(F.col("source_parameters")).alias("source_parameters"),
+        "source_datetime",
         "response_id",
         "source_url",
-        F.col("response_code").alias("replay_code"),
-        F.col("response_headers").alias("replay_headers"),
-        F.col("body").alias("replay_body"),
+        *place,
+    )
+    answers = newest_per_group(
+        captures, ["source_name", "source_parameters"], ["source_datetime", "response_id"], keep=["value", "source_url", *place]
     )
-    copies = Window.partitionBy("response_id").orderBy("response_id")
-    answers = bodies.join(chosen, "response_id").withColumn("copy", F.row_number().over(copies)).where("copy = 1")
     same = (listed["source_name"] == answers["source_name"]) & listed["value"].eqNullSafe(answers["value"])
-    return listed.join(answers, same, "left").select(
+    requests = listed.join(answers, same, "left").select(
         listed["source_name"],
         F.coalesce("source_url", "listed_url").alias("request_url"),
         F.coalesce("source_parameters", "listed_parameters").alias("source_parameters"),
-        "replay_code",
-        "replay_headers",
-        "replay_body",
+        *place,
+    )
+    bodies = on_newest.select(
+        *place,
+        F.col("response_code").alias("replay_code"),
+        F.col("response_headers").alias("replay_headers"),
+        F.col("body").alias("replay_body"),
     )
+    # The requests are the small side: bodies are dealt out to tasks, never broadcast or sorted.
+    return bodies.join(requests.hint("shuffle_hash"), place, "right").drop(*place)
 
 
 def _replay_capture_time(raw: DataFrame) -> dt.datetime:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from matchmart.plans import mart, monitors, reports, responses
+from matchmart.plans import ingest, mart, monitors, reports, responses
 from tests.conftest import data_dir
 
 JOBS = {
@@ -49,3 +49,12 @@ def test_fixture_pivot_is_one_exchange(spark):
     plan = _plan(mart.pivot_fixture_stats_from_tables(spark, data_dir("sf0.001")))
     main = plan.split("Subquery")[0]
     assert main.count("Exchange hashpartitioning") == 1
+
+
+def test_replayed_bodies_are_not_broadcast(spark):
+    lines = _plan(ingest.fetch_responses_from_tables(spark, data_dir("sf0.001"))).split("\n")
+    depths = [len(line) - len(line.lstrip(" :+-*")) for line in lines]
+    for start, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            end = next((i for i in range(start + 1, len(lines)) if depths[i] <= depths[start]), len(lines))
+            assert not any("body#" in below for below in lines[start:end])
