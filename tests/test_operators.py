@@ -12,6 +12,7 @@ from matchmart.operators.components import connected_components
 from matchmart.operators.dedup import newest_per_group
 from matchmart.operators.ranking import global_rank, top_k_per_group
 from matchmart.session import work_root
+from matchmart.tables import load
 
 
 def _rows(seed: int = 5, n: int = 600):
@@ -104,3 +105,13 @@ def test_a_cluster_session_without_a_shared_folder_is_refused():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         work_root(type("Session", (), {"sparkContext": Context()})())
+
+
+def test_landing_table_is_read_when_a_file_holds_gigabytes_of_bodies(spark, scratch):
+    # Made-up bodies.  Equal ones are stored once, so the file is small, but 3000 of them do not fit one buffer.  The
+    # last few differ, which ends the dictionary: a reader then copies out all bodies of a batch.
+    body = F.expr("repeat(CASE WHEN id < 3000 THEN 'x' ELSE string(id) END, 800000)")
+    rows = spark.range(0, 3005, 1, 1).select(F.col("id").alias("response_id"), body.alias("body"))
+    rows.write.option("parquet.page.row.count.limit", 1000).parquet(f"{scratch}/raw_responses.parquet")
+    found = load(spark, scratch, "raw_responses").agg(F.count("body"), F.sum(F.length("body"))).first()
+    assert tuple(found) == (3005, 3000 * 800_000 + 5 * 3_200_000)
