@@ -8,6 +8,7 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +81,29 @@ def test_a_bootstrap_document_with_a_repeated_key_is_reported(spark, raw, scratc
     assert [row.response_id for row in result.rejected.collect()] == [2]
 
 
+def test_accepted_bodies_are_copied_into_small_row_groups(spark, scratch):
+    # Made-up bodies that do not compress, 60 MB in one row group.
+    noise = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(3200)), lambda n: F.sha2(F.concat_ws(":", "response_id", n), 256)), "")
+    rows = spark.range(0, 300, 1, 1).withColumnRenamed("id", "response_id").withColumns(
+        {
+            "source_name": F.lit(FIXTURES_SOURCE),
+            "response_code": F.when(F.col("response_id") % 10 == 0, 404).otherwise(200),
+            "response_headers": F.create_map(F.lit("Content-Type"), F.lit("application/json")),
+            "body": noise,
+        }
+    )
+    rows.write.parquet(f"{scratch}/landed")
+    landed = spark.read.parquet(f"{scratch}/landed")
+    copy = staging.accepted_responses(landed)
+    groups = []
+    for file in copy.inputFiles():
+        metadata = pq.ParquetFile(file.removeprefix("file://")).metadata
+        groups += [metadata.row_group(n).total_byte_size for n in range(metadata.num_row_groups)]
+    assert len(groups) > 2 and max(groups) < 24 << 20
+    digests = [{(row[0], row[1]) for row in table.select("response_id", F.md5("body")).collect()} for table in (copy, landed.where("response_code = 200"))]
+    assert len(digests[0]) == 270 and digests[0] == digests[1]
+
+
 def test_typed_tables_have_every_field_of_any_day(spark, scratch):
     # Made-up lines: a field that comes later, nested and mixed values, odd names, items that are not objects.
     days = {
