@@ -104,6 +104,13 @@ def test_accepted_bodies_are_copied_into_small_row_groups(spark, scratch):
     assert len(digests[0]) == 270 and digests[0] == digests[1]
 
 
+def test_rejected_documents_are_found_without_reading_the_landing_table_again(spark, raw, scratch):
+    rejected = staging.stage_all(spark, raw, scratch).rejected
+    assert not set(rejected.inputFiles()) & set(raw.inputFiles())
+    expected = [row for name in staging.FEED_SHAPES for row in staging.unparseable_documents(raw, name).collect()]
+    assert expected and sorted(rejected.collect()) == sorted(expected)
+
+
 def test_typed_tables_have_every_field_of_any_day(spark, scratch):
     # Made-up lines: a field that comes later, nested and mixed values, odd names, items that are not objects.
     days = {
