snapshot_row_counts: shuffle a day and a 16-byte digest for each row

Symptom: the daily volume monitor wrote about ten times its input to shuffles, since every row is compared with all others of its day to find repeats.
Evidence: each row travelled with its id, a count and a 64-character SHA-256 text, and its id was then shuffled again to count distinct ids; over 0.03 GB this came to 320 MB written and read.
Fix: whole rows are compared by a binary MD5 digest, with only the day beside it; ids are counted by a separate read of two columns, where a day's rows of one id collapse before the shuffle.
Effect: at 1 GB of input CPU 509 -> 411 s, shuffle 3.35 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.37 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 336 -> 203 MB; at 6 GB of input CPU 2061 -> 1670 s, shuffle 20.06 -> 5.62 GB, spill 15.84 -> 0.00 GB, read 1.89 -> 2.22 GB, longest task 64 -> 44 s, peak JVM execution memory of a task 1107 -> 638 MB; with hot keys, at 1 GB of input CPU 485 -> 432 s, shuffle 3.22 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.37 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 336 -> 203 MB.

@@ -92,16 +92,18 @@ _EXACT_JSON = {
 def daily_volume(table_name: str, df: DataFrame) -> DataFrame:
     """Rows, distinct ids and exact repeats of one table per day.
 
-    Rows are grouped by a digest of all their values, so nothing wide is
-    shuffled, with their multiplicity; a second, much smaller aggregation per
-    day then gives all three figures, so no join is needed.
+    Whole rows are told apart by a 16-byte digest of all their values, and only
+    the day and the digest of each are shuffled.  Ids are counted by a read of
+    their own, where a day's rows of one id collapse before the shuffle.
     """
     row = F.to_json(F.struct(*df.columns), _EXACT_JSON)
-    rows = df.groupBy("source_date", "id", F.sha2(row, 256).alias("__row")).agg(F.count(F.lit(1)).alias("__copies"))
-    per_day = rows.groupBy("source_date").agg(
-        F.sum("__copies").alias("row_count"),
-        F.count(F.lit(1)).alias("__distinct_rows"),
-        F.countDistinct("id").alias("distinct_ids"),
+    ids = df.groupBy("source_date", "id").agg(F.count(F.lit(1)).alias("__rows"))
+    distinct_rows = df.select("source_date", F.unhex(F.md5(row)).alias("__row")).distinct()
+    # Each side lacks the other's columns and is null there, which sums and counts pass over.
+    per_day = ids.unionByName(distinct_rows, allowMissingColumns=True).groupBy("source_date").agg(
+        F.sum("__rows").alias("row_count"),
+        F.count("id").alias("distinct_ids"),
+        F.count("__row").alias("__distinct_rows"),
     )
     return per_day.select(
         F.lit(table_name).alias("table_name"),

@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from matchmart.plans import mart
+from matchmart.plans import mart, monitors
 
 D1 = dt.date(2031, 1, 1)
 D2 = dt.date(2031, 1, 2)
@@ -131,3 +131,20 @@ def test_empty_table_gives_no_rows(spark):
     empty = _fixtures(spark).where(F.lit(False))
     assert mart.dim_fixture(empty).count() == 0
     assert mart.player_fixture_fact(empty, _stats(spark)).count() == 0
+
+
+def test_volumes_count_null_ids_null_days_and_repeats(spark):
+    rows = [
+        (1, D1, [1, None]),
+        (1, D1, [1, None]),
+        (1, D1, [None, 1]),
+        (None, D1, None),
+        (None, D1, None),
+        (2, D1, []),
+        (3, None, None),
+        (3, None, None),
+        (None, D2, [5]),
+    ]
+    df = spark.createDataFrame(rows, "id bigint, source_date date, items array<bigint>").repartition(4)
+    found = {r["source_date"]: (r["row_count"], r["distinct_ids"], r["exact_repeats"]) for r in monitors.daily_volume("rows", df).collect()}
+    assert found == {D1: (6, 2, 2), None: (2, 1, 1), D2: (1, 0, 0)}

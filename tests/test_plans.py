@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from datetime import date
+
 import pytest
 
 from matchmart.plans import ingest, mart, monitors, reports, responses
@@ -51,6 +54,14 @@ def test_fixture_pivot_is_one_exchange(spark):
     assert main.count("Exchange hashpartitioning") == 1
 
 
+def test_volumes_shuffle_whole_rows_as_a_day_and_a_short_digest(spark):
+    df = spark.createDataFrame([(1, date(2031, 1, 1), "a")], "id int, source_date date, name string")
+    plan = _plan(monitors.daily_volume("rows", df))
+    exchanged = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert sorted(re.sub(r"#\d+", "", keys) for keys in exchanged) == ["source_date", "source_date, __row", "source_date, id"]
+    assert "sha2" not in plan and "unhex(md5(" in plan
+
+
 def test_replayed_bodies_are_not_broadcast(spark):
     lines = _plan(ingest.fetch_responses_from_tables(spark, data_dir("sf0.001"))).split("\n")
     depths = [len(line) - len(line.lstrip(" :+-*")) for line in lines]
