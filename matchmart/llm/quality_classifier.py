@@ -12,8 +12,9 @@ number, and a word to the sum of its features' numbers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import chain, pairwise
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import count, islice, pairwise
 from zlib import crc32
 
 import numpy as np
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.llm.arrow import map_batches, utf8
+from matchmart.llm.arrow import map_batches, parts, utf8
 from matchmart.tables import load
 
 BUCKETS = 1 << 17
@@ -34,11 +35,75 @@ LEARNING_RATE = 0.5
 _CACHED_WORDS = 500_000
 
 
-def word_features(word: bytes, buckets: int = BUCKETS) -> np.ndarray:
-    """Buckets of a word and of all its character n-grams, with marks at its ends."""
-    marked = b"<" + word + b">"
-    grams = (marked[i : i + n] for n in NGRAMS for i in range(len(marked) - n + 1))
-    return np.fromiter((crc32(gram) % buckets for gram in chain([word], grams)), "i4")
+def _crc_steps() -> np.ndarray:
+    """What each value of a byte does to a CRC-32."""
+    steps = np.arange(256, dtype="u4")
+    for _ in range(8):
+        steps = np.where(steps & 1, (steps >> 1) ^ np.uint32(0xEDB88320), steps >> 1)
+    return steps
+
+
+_CRC_STEPS = _crc_steps()
+
+
+def _gram_hashes(text: np.ndarray, n: int, count: int) -> np.ndarray:
+    """CRC-32 of the ``n`` bytes from each of the first ``count`` positions, as ``zlib.crc32`` gives it.
+
+    All n-grams go through each byte's step together; slicing out every one for
+    a call of its own takes most of the time of scoring.
+    """
+    crc = np.full(count, 0xFFFFFFFF, "u4")
+    for i in range(n):
+        crc = _CRC_STEPS[(crc ^ text[i : i + count]) & 0xFF] ^ (crc >> 8)
+    return ~crc
+
+
+def feature_counts(words: Sequence[bytes]) -> np.ndarray:
+    """How many features each word has."""
+    lengths = np.fromiter(map(len, words), "i4") + 2
+    return 1 + sum(np.maximum(lengths - n + 1, 0) for n in NGRAMS)
+
+
+def word_features(*words: bytes, buckets: int = BUCKETS) -> np.ndarray:
+    """Buckets of each word and of all its character n-grams, with marks at its ends, one word after another."""
+    text = np.array(bytearray(b"".join(b"<" + word + b">" for word in words) + bytes(max(NGRAMS))))
+    lengths = np.fromiter(map(len, words), "i4") + 2
+    # Bytes from each position to the end of its word: an n-gram starts where there are n of them.
+    to_end = np.repeat(np.cumsum(lengths, dtype="i4"), lengths)
+    to_end -= np.arange(len(to_end), dtype="i4")
+    counts = feature_counts(words)
+    # Where each word's next features go.
+    place = np.cumsum(counts) - counts
+    found = np.empty(counts.sum(), "i4")
+    found[place] = np.fromiter(map(crc32, words), "u4") % buckets
+    place += 1
+    for n in NGRAMS:
+        grams = np.maximum(lengths - n + 1, 0)
+        at = np.repeat(place - np.cumsum(grams) + grams, grams)
+        at += np.arange(len(at))
+        found[at] = _gram_hashes(text, n, len(to_end))[to_end >= n] % buckets
+        place += grams
+    return found
+
+
+def _in_portions(words: Iterable[bytes], size: int = 100_000) -> Iterator[list[bytes]]:
+    """Words in lists of at most ``size`` bytes, a longer word alone, so that few features are in memory at a time."""
+    portion, held = [], 0
+    for word in words:
+        if portion and held + len(word) > size:
+            yield portion
+            portion, held = [], 0
+        portion.append(word)
+        held += len(word)
+    if portion:
+        yield portion
+
+
+def _by_word(values: np.ndarray, words: list[bytes]) -> Iterator[np.ndarray]:
+    """The values of each word's features, from those of all the words."""
+    counts = feature_counts(words)
+    ends = np.cumsum(counts)
+    return (values[start:end] for start, end in zip((ends - counts).tolist(), ends.tolist(), strict=True))
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -55,7 +120,8 @@ def _counted(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     known: dict[bytes, np.ndarray] = {}
     for text in texts:
         words = words_of(text)
-        known |= {word: word_features(word) for word in set(words) - known.keys()}
+        for new in _in_portions(set(words).difference(known)):
+            known |= zip(new, _by_word(word_features(*new), new), strict=True)
         found = np.concatenate([np.empty(0, "i4"), *(known[word] for word in words)])
         features, counts = np.unique(found, return_counts=True)
         yield features, (counts / max(len(found), 1)).astype("f4")
@@ -111,24 +177,28 @@ def scores(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
 
     A null text counts as empty and gets the score of the constant part alone.
     """
-    parts, constant = model
+    weights, constant = model
+
+    def totals(words: list[bytes]) -> np.ndarray:
+        """For each word the sum of its features' weights and their number."""
+        sums = [np.add.reduce(part) for part in _by_word(weights[word_features(*words)], words)]
+        return np.column_stack([sums, feature_counts(words)])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, tuple[float, int]] = {}
+        # Each new word gets the next number, which is its row of the table.
+        numbers, table = defaultdict(count().__next__), np.empty((0, 2))
         for batch in batches:
             odds = []
-            for text in batch.column(1).to_pylist():
-                total, n = 0.0, 0
-                for word in words_of(text):
-                    part = known.get(word)
-                    if part is None:
-                        found = word_features(word)
-                        part = known[word] = (float(parts[found].sum()), len(found))
-                    total += part[0]
-                    n += part[1]
-                odds.append(constant + total / max(n, 1))
-                if len(known) > _CACHED_WORDS:
-                    known.clear()
+            for part in parts(batch, 100):
+                texts = [np.fromiter(map(numbers.__getitem__, words_of(text)), "i4") for text in part.column(1).to_pylist()]
+                # New words are the last ones of the dict; from its end they are found without passing all the others.
+                new = reversed([*islice(reversed(numbers), len(numbers) - len(table))])
+                table = np.concatenate([table, *map(totals, _in_portions(new))])
+                for text in texts:
+                    total, n = table[text].cumsum(axis=0)[-1] if len(text) else (0.0, 1)
+                    odds.append(constant + total / n)
+                if len(numbers) > _CACHED_WORDS:
+                    numbers, table = defaultdict(count().__next__), np.empty((0, 2))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-np.array(odds, "f8"))))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), utf8("text")).mapInArrow(score, "doc_id long, score double")

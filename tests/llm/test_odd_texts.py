@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import time
+from zlib import crc32
 
+import numpy as np
 import pytest
 import tokenizers
 
@@ -12,7 +14,7 @@ from matchmart.llm.chat_format import conversation_digests
 from matchmart.llm.main_text import leaf_blocks, main_text
 from matchmart.llm.packing import pack_documents, token_ids
 from matchmart.llm.personal_data import personal_data_report
-from matchmart.llm.quality_classifier import word_features
+from matchmart.llm.quality_classifier import BUCKETS, feature_counts, scores, word_features, words_of
 
 
 @pytest.mark.parametrize("text", ["a" + " " * 2_000_000 + "b", "\n" * 30_001 + "word", "x" + "\t \n" * 9_000 + " é " + " " * 20_000, "<|endoftext|>" + "\n" * 10_000])
@@ -49,6 +51,29 @@ def test_all_of_a_long_word_counts():
     assert len(word_features(b"ab" * 100_000)) == 1 + 2 * 200_000 + 2 - 3
 
 
+def test_words_have_the_same_features_alone_and_together():
+    # Made-up words, some shorter than the n-grams and one longer than all others.
+    words = [b"a", b"bc", "größer".encode(), b"\xff\x00", b"word" * 50, b"bc"]
+    grams = [[word, *(f"<{word.decode('latin-1')}>".encode("latin-1")[i : i + n] for n in (3, 4) for i in range(len(word) + 3 - n))] for word in words]
+    assert feature_counts(words).tolist() == [len(x) for x in grams]
+    assert word_features(*words).tolist() == [crc32(gram) % BUCKETS for x in grams for gram in x]
+    assert word_features(*words).tolist() == [feature for word in words for feature in word_features(word)]
+
+
+def test_scores_of_empty_missing_and_repeated_texts(spark):
+    # Made-up texts; weights that tell every feature apart.
+    weights = np.arange(BUCKETS) / BUCKETS - 0.5
+    texts = [(1, "one two two one"), (2, None), (3, ""), (4, " \n "), (1, "one two two one"), (None, "x"), *((i, f"w{i} one w{i % 7}") for i in range(5, 400))]
+    found = scores(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1), (weights, 0.25)).collect()
+
+    def expected(text: str | None) -> float:
+        features = [x for word in words_of((text or "").encode()) for x in word_features(word)]
+        return 1 / (1 + np.exp(-0.25 - sum(weights[features]) / max(len(features), 1)))
+
+    assert [row.doc_id for row in found] == [doc_id for doc_id, _ in texts]
+    assert [row.score for row in found] == pytest.approx([expected(text) for _, text in texts], rel=1e-12)
+
+
 def test_fifty_thousand_addresses_in_one_text(spark):
     # Made-up addresses.
     text = " ".join(f"user{i}@mail{i}.example.org" for i in range(50_000))
